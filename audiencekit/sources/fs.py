@@ -78,3 +78,11 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[F
             continue
         out.append(FileInfo(st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
     return out
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the direct sub-folders of ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
