@@ -3,29 +3,28 @@
 ``ROW_NUMBER() OVER (ORDER BY ...)`` with no ``PARTITION BY`` makes Spark move
 every row into one task. Here the table is range-partitioned and sorted by the
 order instead (one shuffle that splits even a hot key across tasks, because
-the order always ends in a tie-break), the sorted result is checkpointed to
-the shared checkpoint folder so partitions and their row order are fixed, and
-each row's number is its position inside its partition plus the number of
-rows in all earlier partitions. The per-partition counts are one row per
-partition, so broadcasting them is bounded by the partition count.
-
-Ranks with ties (``rank``, ``dense_rank``) are derived from the row numbers:
-a tie group's rank is the smallest row number in the group, found with a
-partial aggregation that collapses hot keys before the shuffle.
+the order always ends in a tie-break), the sorted result is written as Parquet to
+the shared checkpoint folder so the order is fixed for every later pass, and
+each row's number is its index inside its file plus the number of rows in all
+earlier files. The per-file counts are one row per file, so broadcasting them
+is bounded by the number of files written, not by the rows.
+
+Ranks with ties (``rank``, ``dense_rank``), tiles profiles and percentiles
+need no row-level sort at all: the table is first reduced to one row per
+distinct key with its count (a partial aggregation that collapses hot keys
+before the shuffle), and only that much smaller table is ordered.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiencekit.session import ensure_checkpoint_dir
+from audiencekit.session import shared_root
 
-_PID = "__ak_pid"
-_MID = "__ak_mid"
-_OFF = "__ak_off"
 
 
 def sort_key(col: Column | str, descending: bool = False, nulls_largest: bool = True) -> Column:
@@ -37,6 +36,50 @@ def sort_key(col: Column | str, descending: bool = False, nulls_largest: bool =
     return c.asc_nulls_last() if nulls_largest else c.asc_nulls_first()
 
 
+def _sorted_copy(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Write ``df`` sorted by ``order`` to the shared folder and read it back
+    with each row's place: the file's position in the sort and the row's
+    index inside its file.
+
+    ``orderBy`` range-partitions the rows (sampling the keys) and sorts each
+    range; task ``i`` writes the ``i``-th range to ``part-i`` files, one after
+    another when a task writes several files. Reading the files back fixes
+    the order for every later pass, even when executors are lost.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/audiencekit/sorted-{uuid.uuid4().hex}"
+    df.orderBy(*order).write.parquet(path)
+    name = F.col("_metadata.file_name")
+    return spark.read.parquet(path).select(
+        "*",
+        F.regexp_extract(name, r"^part-([0-9]+)", 1).cast("long").alias("__part"),
+        F.regexp_extract(name, r"-c([0-9]+)[.]", 1).cast("long").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"),
+    )
+
+
+def _file_offsets(located: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per written file: rows (and weight) in all earlier files, and totals.
+
+    One row per file, so it is small next to the table and is broadcast.
+    """
+    aggs = [F.count(F.lit(1)).alias("__pn")]
+    if weight is not None:
+        aggs.append(F.sum(weight).alias("__pw"))
+    per_file = located.groupBy("__part", "__file").agg(*aggs)
+    before = Window.orderBy("__part", "__file").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    cols = [
+        "__part", "__file",
+        F.coalesce(F.sum("__pn").over(before), F.lit(0)).alias("__on"),
+        F.sum("__pn").over(everything).alias("__tn"),
+    ]
+    if weight is not None:
+        cols += [F.coalesce(F.sum("__pw").over(before), F.lit(0)).alias("__ow"),
+                 F.sum("__pw").over(everything).alias("__tw")]
+    return per_file.select(*cols)
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_num", start: int = 1,
                       total_out: str | None = None) -> DataFrame:
     """Number all rows ``start, start + 1, ...`` in ``order`` over the whole table.
@@ -46,28 +89,13 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_nu
     and adds ``out`` as a long, and the table's row count as ``total_out`` when
     given.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     cols = df.columns
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    located = ordered.select(
-        "*",
-        F.spark_partition_id().alias(_PID),
-        F.monotonically_increasing_id().alias(_MID),
-    )
-    counts = located.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = counts.select(
-        _PID,
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF),
-        F.sum("__n").over(everything).alias("__total"),
-    )
-    local = F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33)
-    extra = [F.col("__total").cast("long").alias(total_out)] if total_out else []
-    return located.join(F.broadcast(offsets), _PID).select(
+    located = _sorted_copy(df, order)
+    offsets = _file_offsets(located)
+    extra = [F.col("__tn").cast("long").alias(total_out)] if total_out else []
+    return located.join(F.broadcast(offsets), ["__part", "__file"]).select(
         *[F.col(c) for c in cols],
-        (F.col(_OFF) + local + F.lit(start)).cast("long").alias(out),
+        (F.col("__on") + F.col("__row") + F.lit(start)).cast("long").alias(out),
         *extra,
     )
 
@@ -77,41 +105,23 @@ def global_prefix(df: DataFrame, order: Sequence[Column], weight: str,
                   total_out: str | None = None) -> DataFrame:
     """Running totals over the whole table in ``order``.
 
-    Adds ``before_out``, the sum of ``weight`` over all earlier rows, and
+    Adds ``before_out``, the sum of ``weight`` over all earlier rows,
     ``index_out``, the 1-based row number, and the sum of all weights as
-    ``total_out`` when given. Meant for tables with one row per
-    distinct sort key (value counts), which are far smaller than the rows they
-    summarise: the running sum inside each sorted partition shuffles that
-    table once more on its partition id.
+    ``total_out`` when given. Meant for tables with one row per distinct sort
+    key (value counts), which are far smaller than the rows they summarise:
+    the running sum inside each sorted file shuffles that table once more by
+    file.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     cols = df.columns
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    located = ordered.select(
-        "*",
-        F.spark_partition_id().alias(_PID),
-        F.monotonically_increasing_id().alias(_MID),
-    )
-    inside = Window.partitionBy(_PID).orderBy(_MID).rowsBetween(Window.unboundedPreceding, -1)
-    local = located.select(
-        "*",
-        F.coalesce(F.sum(weight).over(inside), F.lit(0)).alias("__lw"),
-        (F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33)).alias("__li"),
-    )
-    totals = located.groupBy(_PID).agg(F.sum(weight).alias("__pw"), F.count(F.lit(1)).alias("__pn"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        _PID,
-        F.coalesce(F.sum("__pw").over(before), F.lit(0)).alias("__ow"),
-        F.coalesce(F.sum("__pn").over(before), F.lit(0)).alias("__on"),
-        F.sum("__pw").over(Window.partitionBy()).alias("__tw"),
-    )
+    located = _sorted_copy(df, order)
+    inside = Window.partitionBy("__part", "__file").orderBy("__row").rowsBetween(Window.unboundedPreceding, -1)
+    local = located.select("*", F.coalesce(F.sum(weight).over(inside), F.lit(0)).alias("__lw"))
+    offsets = _file_offsets(located, weight)
     extra = [F.col("__tw").cast("long").alias(total_out)] if total_out else []
-    return local.join(F.broadcast(offsets), _PID).select(
+    return local.join(F.broadcast(offsets), ["__part", "__file"]).select(
         *[F.col(c) for c in cols],
         (F.col("__ow") + F.col("__lw")).cast("long").alias(before_out),
-        (F.col("__on") + F.col("__li") + F.lit(1)).cast("long").alias(index_out),
+        (F.col("__on") + F.col("__row") + F.lit(1)).cast("long").alias(index_out),
         *extra,
     )
 
@@ -251,3 +261,42 @@ def exact_percentiles(df: DataFrame, value: str, p: float, descending: bool = Fa
     return picked.select(cont.alias("cont"), F.col("__vk").alias("disc")).select(
         F.expr("stack(2, 'cont', cont, 'disc', disc) as (method, value)")
     )
+
+
+def number_by_group(df: DataFrame, keys: Sequence[str], descending: bool = False, out: str = "row_num",
+                    start: int = 1) -> DataFrame:
+    """Consecutive numbers ``start ..`` over the whole table, ordered by
+    ``keys`` only: rows of an earlier key tuple always get smaller numbers,
+    and the order among rows of one key tuple is open.
+
+    No global sort is needed. Each task sorts its own rows by key and writes
+    them to the shared folder (so every key's rows form one run per file);
+    the runs are counted, the counts are placed in key order with a running
+    sum over that small table, and each row's number is its run's offset plus
+    its index inside the run. A key holding a third of the table is split
+    over as many runs as there are files.
+    """
+    spark = df.sparkSession
+    cols = df.columns
+    path = f"{shared_root(spark)}/audiencekit/runs-{uuid.uuid4().hex}"
+    df.sortWithinPartitions(*[sort_key(k, descending) for k in keys]).write.parquet(path)
+    name = F.col("_metadata.file_name")
+    staged = spark.read.parquet(path).select(
+        "*",
+        F.regexp_extract(name, r"^part-([0-9]+)", 1).cast("long").alias("__part"),
+        F.regexp_extract(name, r"-c([0-9]+)[.]", 1).cast("long").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"),
+    )
+    runs = staged.groupBy(F.col("__part").alias("__p"), F.col("__file").alias("__f"), *keys).agg(
+        F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    order = [*[sort_key(k, descending) for k in keys], F.col("__p"), F.col("__f")]
+    placed = global_prefix(runs, order, "__n", before_out="__before", index_out="__run")
+    placed = placed.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+                           "__p", "__f", "__first", "__before")
+    cond = (staged["__part"] == placed["__p"]) & (staged["__file"] == placed["__f"])
+    for i, k in enumerate(keys):
+        cond = cond & staged[k].eqNullSafe(placed[f"__k{i}"])
+    return staged.join(placed, cond).select(
+        *[staged[c] for c in cols],
+        (F.col("__before") + F.col("__row") - F.col("__first") + F.lit(start)).cast("long").alias(out),
+    )
