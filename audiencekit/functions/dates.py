@@ -20,9 +20,15 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A Python datetime as a zone-free timestamp literal, whatever the session
+    zone (a datetime literal would be read as a local time and shifted)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_ntz() -> Column:
     """1970-01-01 00:00:00 as a zone-free timestamp."""
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return ntz_literal(EPOCH)
 
 
 def from_epoch_millis(ms: ColumnOrName) -> Column:

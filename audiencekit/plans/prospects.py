@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audiencekit.functions.dates import diff_days, diff_months, diff_years, hours_between
+from audiencekit.functions.dates import diff_days, diff_months, diff_years, hours_between, ntz_literal
 from audiencekit.functions.text import after_first, before_first, find_position, ltrim_chars, rounded_int, \
     rtrim_chars, trim_chars
 from audiencekit.operators.dedup import latest_per_key
@@ -152,8 +152,8 @@ def prospect_age(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF_DA
 def recent_prospect_updates(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF_TIME,
                             days: int = 10) -> DataFrame:
     """Records changed within ``days`` days up to ``as_of`` (a zone-free time)."""
-    a = F.lit(as_of).cast("timestamp_ntz")
-    lo = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    a = ntz_literal(as_of)
+    lo = ntz_literal(as_of - dt.timedelta(days=days))
     u = F.col("updated_at")
     return _prospects(spark, tables_dir).where((u >= lo) & (u <= a)).select(
         "individual_key", "updated_at", hours_between(u, a).alias("hours_before"))
