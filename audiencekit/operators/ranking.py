@@ -300,3 +300,23 @@ def number_by_group(df: DataFrame, keys: Sequence[str], descending: bool = False
         *[staged[c] for c in cols],
         (F.col("__before") + F.col("__row") - F.col("__first") + F.lit(start)).cast("long").alias(out),
     )
+
+
+def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "row_num") -> DataFrame:
+    """``ROW_NUMBER() OVER (PARTITION BY keys ORDER BY order)``, safe for a key
+    that holds a large share of the table.
+
+    A window would sort each key's rows in one task. Here the whole table is
+    numbered in (keys, order) with the distributed sort, which splits a large
+    key over many tasks; each key's first number comes from a partial
+    aggregation and is subtracted.
+    """
+    numbered = global_row_number(df, [*[F.col(k).asc_nulls_last() for k in keys], *order], out="__rn")
+    firsts = numbered.groupBy(*keys).agg(F.min("__rn").alias("__first"))
+    renamed = firsts.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__first")
+    cond = None
+    for i, k in enumerate(keys):
+        c = numbered[k].eqNullSafe(renamed[f"__k{i}"])
+        cond = c if cond is None else cond & c
+    return numbered.join(renamed, cond).select(
+        *[numbered[c] for c in df.columns], (F.col("__rn") - F.col("__first") + 1).alias(out))

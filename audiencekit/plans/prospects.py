@@ -6,13 +6,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.functions.dates import diff_days, diff_months, diff_years, hours_between, ntz_literal
 from audiencekit.functions.text import after_first, before_first, find_position, ltrim_chars, rounded_int, \
     rtrim_chars, trim_chars
 from audiencekit.operators.dedup import latest_per_key
+from audiencekit.operators.ranking import row_number_within
 from audiencekit.sources.tables import read_table
 
 # Punctuation stripped from the ends of names by default.
@@ -74,10 +75,15 @@ def prospect_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def prospect_household_member_number(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Position of each person record inside its household."""
-    w = Window.partitionBy("hh_key").orderBy("person_seq_no1", "individual_key", "updated_at")
-    return _prospects(spark, tables_dir).select(
-        "hh_key", "individual_key", "person_seq_no1", "updated_at", F.row_number().over(w).alias("member_no"))
+    """Position of each person record inside its household, in person order.
+
+    Numbered with the skew-safe per-key row number, so one oversized
+    household is spread over many tasks instead of sorted by one.
+    """
+    rows = _prospects(spark, tables_dir).select("hh_key", "individual_key", "person_seq_no1", "updated_at")
+    order = [F.col("person_seq_no1").asc(), F.col("individual_key").asc(), F.col("updated_at").asc()]
+    return row_number_within(rows, ["hh_key"], order, out="member_no").withColumn(
+        "member_no", F.col("member_no").cast("int"))
 
 
 def clean_prospect_names(spark: SparkSession, tables_dir: str, chars: str = NAME_PUNCTUATION) -> DataFrame:
