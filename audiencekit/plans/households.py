@@ -47,8 +47,8 @@ def score_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Epoch seconds of each stamp, as a timestamp and back again."""
-    s = _scores(spark, tables_dir).select(
-        "hh_key", "scored_at_ms", F.floor(F.col("scored_at_ms") / 1000).cast("long").alias("epoch_seconds"))
+    whole_seconds = F.expr("(scored_at_ms - pmod(scored_at_ms, 1000)) div 1000")  # floor, in 64-bit integers
+    s = _scores(spark, tables_dir).select("hh_key", "scored_at_ms", whole_seconds.alias("epoch_seconds"))
     s = s.withColumn("scored_at_second", from_epoch_seconds("epoch_seconds"))
     return s.withColumn("back_seconds", to_epoch_seconds("scored_at_second"))
 

@@ -155,11 +155,12 @@ def prospect_age(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF_DA
         diff_days("birth_date", a).alias("diff_days"))
 
 
-def recent_prospect_updates(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF_TIME,
+def recent_prospect_updates(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = AS_OF_TIME,
                             days: int = 10) -> DataFrame:
-    """Records changed within ``days`` days up to ``as_of`` (a zone-free time)."""
-    a = ntz_literal(as_of)
-    lo = ntz_literal(as_of - dt.timedelta(days=days))
+    """Records changed within ``days`` days up to ``as_of`` (a zone-free time;
+    ``None`` means the query's current local time)."""
+    a = F.localtimestamp() if as_of is None else ntz_literal(as_of)
+    lo = F.timestamp_add("DAY", F.lit(-days), a)
     u = F.col("updated_at")
     return _prospects(spark, tables_dir).where((u >= lo) & (u <= a)).select(
         "individual_key", "updated_at", hours_between(u, a).alias("hours_before"))
