@@ -19,6 +19,9 @@ from audiencekit.sources import fs
 SINGLE_FILE_LIMIT_BYTES = 4_900_000_000
 # Size each parallel part file aims at.
 PART_TARGET_BYTES = 16_000_000
+# Gzip shrinks delimited text by well under this factor; a table whose plain
+# text exceeds the limit by more cannot fit and is refused before any writing.
+MAX_COMPRESSION_RATIO = 50
 
 
 class ExportTooLargeError(RuntimeError):
@@ -65,11 +68,17 @@ def export_csv_single(df: DataFrame, path: str, limit_bytes: int = SINGLE_FILE_L
     No header; a field is enclosed in double quotes only when it needs them
     (a quote inside is doubled); NULL is written as ``null``; outer spaces are
     kept. The rows are computed in parallel and written by one task, since one
-    file has one writer; the file is bounded by ``limit_bytes``, and when it
-    would exceed the limit the job fails and leaves nothing at ``path``.
+    file has one writer; what that task receives is bounded: a table whose
+    plain text could not compress below ``limit_bytes`` is refused before
+    anything is written, and a file that comes out over the limit is removed
+    and the job fails, leaving nothing at ``path``.
     Returns the file size.
     """
     spark = df.sparkSession
+    plain = csv_line_bytes(df, null_text="null").agg(F.sum("line_bytes")).first()[0] or 0
+    if plain > limit_bytes * MAX_COMPRESSION_RATIO:
+        raise ExportTooLargeError(
+            f"{plain} bytes of text cannot compress below the limit of {limit_bytes}; nothing was written")
     staging = f"{path}._staging-{uuid.uuid4().hex}"
     (
         df.repartition(1)

@@ -47,3 +47,11 @@ def test_parts_stay_near_target(spark, scratch):
     assert max(f.size for f in files) <= 220_000
     back = read_csv_parts(spark, folder, df.schema)
     assert back.count() == 60000 and back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_single_gzip_refuses_hopeless_input_before_writing(spark, scratch):
+    df = spark.range(5000).select(F.lit("x" * 100).alias("t"))
+    path = os.path.join(scratch, "never.csv.gz")
+    with pytest.raises(ExportTooLargeError):
+        export_csv_single(df, path, limit_bytes=1_000)
+    assert fs.list_files(spark, scratch) == []
