@@ -3,6 +3,8 @@ per ZIP, audits and a seeded preview."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from audiencekit.operators.dedup import conflicting_keys, distinct_pairs, first_
 from audiencekit.session import new_store
 from audiencekit.sources.tables import read_table, replace_table
 
+log = logging.getLogger(__name__)
+
 
 def _zip_tdu(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "zip_tdu").select("zip", "tdu")
@@ -46,12 +50,13 @@ def resolve_zip_tdu(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, "zip_tdu")
     pairs = zip_tdu_distinct_pairs(spark, tables_dir)
     before = key_audit(pairs, "zip").first()
+    log.info("distinct pairs: %s ZIPs, %s rows", before["distinct_keys"], before["row_count"])
     conflicts = replace_table(conflicting_keys(pairs, "zip", "tdu"), f"{store}/conflicts")
     resolved = replace_table(resolve_conflicts(conflicts, "zip", "tdu"), f"{store}/resolved")
     after = key_audit(resolved, "zip").first()
+    log.info("resolved: %s ZIPs, %s rows", after["distinct_keys"], after["row_count"])
     if after["distinct_keys"] != after["row_count"]:
         raise RuntimeError(f"resolution left repeated ZIPs: {after}")
-    del before
     return resolved.select("zip", "tdu", F.col("rid").cast("int"))
 
 
