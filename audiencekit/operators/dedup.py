@@ -48,11 +48,13 @@ def first_value_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the greatest ``version`` for each key, all columns kept.
 
-    Rows equal in key and version must be identical, so the pick is unique.
+    Rows equal in key and version must be identical, so the pick is unique
+    and each column can be picked on its own with ``max_by``; when all picked
+    columns are fixed-width numbers the aggregation runs hash-based, with
+    partial aggregation before the shuffle either way.
     """
     cols = df.columns
     rest = [c for c in cols if c not in keys]
     picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(version)).alias("__row")
-    )
-    return picked.select(*[F.col(k) for k in keys], *[F.col("__row")[c].alias(c) for c in rest]).select(*cols)
+        *[(F.max(c) if c == version else F.max_by(F.col(c), F.col(version))).alias(c) for c in rest])
+    return picked.select(*cols)
