@@ -1,0 +1,16 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count is taken before the hint, so a side that grows past the bound
+    falls back to a shuffle join (with adaptive skew splitting) instead of
+    being shipped to every executor.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
