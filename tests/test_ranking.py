@@ -119,3 +119,27 @@ def test_number_by_group_lays_out_blocks(spark, table):
     for a, b in zip(keys, keys[1:]):
         assert blocks[a][1] + 1 == blocks[b][0]
     assert _collect(numbered.drop("id"), ["k", "score", "t"]) == _collect(table, ["k", "score", "t"])
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # a third of the rows share one key; the numbering must not sort them in one task
+    rows = [(0 if i % 3 == 0 else i, i) for i in range(30000)]
+    df = spark.createDataFrame(rows, "k long, t long").repartition(6)
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes",
+            "spark.sql.adaptive.coalescePartitions.enabled")
+    old = {k: spark.conf.get(k) for k in keys}
+    try:
+        # keep tiny partitions apart and read every written file as its own task,
+        # so task placement shows where rows were written
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        numbered = number_by_group(df, ["k"], out="id")
+        hot = numbered.where("k = 0").agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
+        ordered = global_row_number(df, [F.col("k"), F.col("t")], out="rn")
+        sorted_tasks = ordered.where("k = 0").select(F.spark_partition_id()).distinct().count()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sorted_tasks > 1
+    assert tuple(hot) == (1, 10000, 10000)
