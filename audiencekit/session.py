@@ -13,18 +13,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by every node of the cluster, for checkpoints and stored tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only when the
-    setting is absent (a local session, as in tests) is a fresh local folder
-    made and set, so checkpoints and stored tables still have a home.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Only when
+    the setting is absent (a local session, as in tests) is a fresh local
+    folder made and set as the context's checkpoint folder, so checkpoints and
+    stored tables still have a home.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set(CHECKPOINT_CONF, root)
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
