@@ -8,7 +8,7 @@ moves the table into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit.functions.dates import add_calendar, calendar_parts, from_epoch_millis, from_epoch_seconds, \
@@ -104,12 +104,11 @@ def household_top_scores(spark: SparkSession, tables_dir: str, n: int = 100) ->
     """The ``n`` best-scored rows with their position.
 
     Each task keeps its own best ``n`` before the merge, so only ``n`` rows per
-    task travel.
+    task travel; the positions are then numbered over those ``n`` rows alone.
     """
-    top = _scores(spark, tables_dir).where(F.col("score").isNotNull()).orderBy(
-        F.col("score").desc(), F.col("hh_key").asc(), F.col("scored_at_ms").asc()).limit(n)
-    return global_row_number(top, [F.col("score").desc(), F.col("hh_key").asc(), F.col("scored_at_ms").asc()],
-                             out="position").withColumn("position", F.col("position").cast("int"))
+    order = [F.col("score").desc(), F.col("hh_key").asc(), F.col("scored_at_ms").asc()]
+    top = _scores(spark, tables_dir).where(F.col("score").isNotNull()).orderBy(*order).limit(n)
+    return top.select(*SCORE_COLUMNS, F.row_number().over(Window.orderBy(*order)).alias("position"))
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
