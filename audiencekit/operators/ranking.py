@@ -9,7 +9,7 @@ each row's number is its index inside its file plus the number of rows in all
 earlier files. The per-file counts are one row per file, so broadcasting them
 is bounded by the number of files written, not by the rows.
 
-Ranks with ties (``rank``, ``dense_rank``), tiles profiles and percentiles
+Ranks with ties (``rank``, ``dense_rank``), tile profiles and percentiles
 need no row-level sort at all: the table is first reduced to one row per
 distinct key with its count (a partial aggregation that collapses hot keys
 before the shuffle), and only that much smaller table is ordered.
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from audiencekit.session import shared_root
 
 
-
 def sort_key(col: Column | str, descending: bool = False, nulls_largest: bool = True) -> Column:
     """Sort expression where NULL counts as larger than every value by default:
     last when ascending, first when descending."""

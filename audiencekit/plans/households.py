@@ -94,10 +94,10 @@ def approx_household_score_quantiles(spark: SparkSession, tables_dir: str, accur
     occurs; no row is sorted or shuffled beyond the sketches.
     """
     ps = [round(i / 10, 1) for i in range(1, 10)]
-    q = _scores(spark, tables_dir).agg(
-        F.percentile_approx("score", ps, accuracy).alias("q"))
-    return q.select(F.posexplode("q").alias("i", "approx_score")).select(
-        ((F.col("i") + 1) / F.lit(10.0)).alias("p"), "approx_score")
+    q = _scores(spark, tables_dir).agg(F.percentile_approx("score", ps, accuracy).alias("q"))
+    # one row per p even when there is no score at all (the sketch is then NULL)
+    rows = F.array(*[F.struct(F.lit(p).alias("p"), F.col("q")[i].alias("approx_score")) for i, p in enumerate(ps)])
+    return q.select(F.explode(rows).alias("r")).select("r.p", "r.approx_score")
 
 
 def household_top_scores(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:

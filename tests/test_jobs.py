@@ -72,3 +72,18 @@ def test_approx_quantiles_within_rank_error(spark, data_root):
         k = -(-int(round(r.p * n * 1000)) // 1000)
         lo, hi = max(0, k - 1 - int(0.01 * n)), min(n - 1, k - 1 + int(0.01 * n))
         assert scores[lo] <= r.approx_score <= scores[hi]
+
+
+def test_approx_quantiles_without_scores(spark, scratch):
+    import os
+
+    d = os.path.join(scratch, "tables")
+    spark.createDataFrame([(1, None, 5), (2, None, 6)], "hh_key long, score double, scored_at_ms long") \
+        .write.parquet(f"{d}/household_scores.parquet")
+    got = H.approx_household_score_quantiles(spark, d).collect()
+    assert [r.p for r in got] == [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+    assert all(r.approx_score is None for r in got)
+    pct = {r.method: r.value for r in H.household_score_percentiles(spark, d).collect()}
+    assert pct == {"cont": None, "disc": None}
+    prof = H.household_decile_profile(spark, d).collect()
+    assert [(r.decile, r.min_score, r.max_score, r.row_count) for r in prof] == [(1, None, None, 1), (2, None, None, 1)]
