@@ -34,6 +34,16 @@ def csv_line_bytes(df: DataFrame, delimiter: str = ",", null_text: str = "") ->
     return df.select((F.octet_length(F.concat_ws(delimiter, *fields)) + 1).alias("line_bytes"))
 
 
+def estimated_text_bytes(df: DataFrame, null_text: str = "", sample_rows: int = 10_000) -> int:
+    """Plain-text size of ``df`` estimated from its row count and the mean line
+    length of its first ``sample_rows`` rows (cheap on a stored table)."""
+    rows = df.count()
+    if rows == 0:
+        return 0
+    mean = csv_line_bytes(df.limit(sample_rows), null_text=null_text).agg(F.avg("line_bytes")).first()[0] or 0
+    return int(rows * mean)
+
+
 def export_csv_parts(df: DataFrame, folder: str, target_bytes: int = PART_TARGET_BYTES) -> list[fs.FileInfo]:
     """Write ``df`` to ``folder`` as headerless comma-separated part files of
     about ``target_bytes`` each, NULL as an empty field.
@@ -69,13 +79,13 @@ def export_csv_single(df: DataFrame, path: str, limit_bytes: int = SINGLE_FILE_L
     (a quote inside is doubled); NULL is written as ``null``; outer spaces are
     kept. The rows are computed in parallel and written by one task, since one
     file has one writer; what that task receives is bounded: a table whose
-    plain text could not compress below ``limit_bytes`` is refused before
-    anything is written, and a file that comes out over the limit is removed
+    plain text (estimated from its row count and a sample of lines) could not
+    compress below ``limit_bytes`` is refused before anything is written, and a file that comes out over the limit is removed
     and the job fails, leaving nothing at ``path``.
     Returns the file size.
     """
     spark = df.sparkSession
-    plain = csv_line_bytes(df, null_text="null").agg(F.sum("line_bytes")).first()[0] or 0
+    plain = estimated_text_bytes(df, null_text="null")
     if plain > limit_bytes * MAX_COMPRESSION_RATIO:
         raise ExportTooLargeError(
             f"{plain} bytes of text cannot compress below the limit of {limit_bytes}; nothing was written")
