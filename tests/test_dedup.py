@@ -6,6 +6,7 @@ from audiencekit.operators.dedup import conflicting_keys, distinct_pairs, first_
     latest_per_key
 from audiencekit.plans.utilities import resolve_conflicts
 
+# ZIPs and utility names are made up for the test
 ROWS = [("00001", "B"), ("00001", "A"), ("00001", "A"), ("00002", "C"), ("00002", "C"), ("00003", "D"),
         ("00003", None), ("00004", "F"), ("00004", "E"), ("00004", None), (None, "G"), (None, "H")]
 
