@@ -61,6 +61,7 @@ def key_audit(prospects: DataFrame) -> DataFrame:
 
 
 def prospect_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct people, households and addresses, copies and re-deliveries."""
     return key_audit(_prospects(spark, tables_dir))
 
 
