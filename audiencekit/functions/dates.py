@@ -42,13 +42,22 @@ def from_epoch_seconds(s: ColumnOrName) -> Column:
 
 
 def to_epoch_seconds(ts: ColumnOrName) -> Column:
-    """Whole seconds from the epoch to a zone-free timestamp read as UTC."""
-    return F.timestamp_diff("SECOND", epoch_ntz(), _col(ts))
+    """Whole seconds from the epoch to a zone-free timestamp read as UTC.
+
+    Built from calendar fields (days since the epoch and the time of day), so
+    no session zone and no daylight-saving gap can shift it; Spark's
+    ``timestamp_diff`` on zone-free values goes through the session zone.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit(EPOCH.date()))
+    return (days.cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60 + F.second(c)).cast("long")
 
 
 def to_epoch_micros(ts: ColumnOrName) -> Column:
     """Microseconds from the epoch to a zone-free timestamp read as UTC."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ts))
+    c = _col(ts)
+    fraction = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long") % 1_000_000
+    return to_epoch_seconds(c) * 1_000_000 + fraction
 
 
 def diff_years(a: ColumnOrName, b: ColumnOrName) -> Column:
@@ -86,7 +95,7 @@ def add_calendar(ts: ColumnOrName, years: int = 0, months: int = 0, days: int =
 
 def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Hours from ``earlier`` to ``later`` as a double, fractions kept."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)).cast("double") / F.lit(3_600_000_000.0)
+    return (to_epoch_micros(later) - to_epoch_micros(earlier)).cast("double") / F.lit(3_600_000_000.0)
 
 
 def calendar_parts(ts: ColumnOrName) -> dict[str, Column]:

@@ -106,3 +106,19 @@ def test_recent_updates_window_ignores_session_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == ny and utc
+
+
+def test_epoch_seconds_across_a_daylight_saving_gap(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        # 02:15 on 2020-03-08 does not exist in Los Angeles; read as UTC it is an ordinary time
+        df = spark.createDataFrame([(1583633705058,)], "ms long")
+        r = df.select(D.from_epoch_millis("ms").alias("t")).select(
+            "t", D.to_epoch_seconds("t").alias("s"), D.to_epoch_micros("t").alias("us"),
+            D.hours_between(D.epoch_ntz(), "t").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r.t == dt.datetime(2020, 3, 8, 2, 15, 5, 58000)
+    assert (r.s, r.us) == (1583633705, 1583633705058000)
+    assert r.h == 1583633705058000 / 3_600_000_000.0
