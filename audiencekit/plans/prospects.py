@@ -167,6 +167,27 @@ def recent_prospect_updates(spark: SparkSession, tables_dir: str, as_of: dt.date
         "individual_key", "updated_at", hours_between(u, a).alias("hours_before"))
 
 
+
+def address_household_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address: rows, households, people and people delivered there in
+    more than one version, to spot addresses whose records repeat.
+
+    Both groupings are partial aggregations, so a crowded address is reduced
+    before the shuffle; the two one-row-per-address results are joined on
+    the address.
+    """
+    p = _prospects(spark, tables_dir)
+    counts = p.groupBy("addr_key").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("hh_key").alias("households"),
+        F.count_distinct("individual_key").alias("individuals"),
+    )
+    versions = p.groupBy("addr_key", "individual_key").agg(F.count_distinct("updated_at").alias("__v"))
+    redelivered = versions.groupBy("addr_key").agg(
+        F.count(F.when(F.col("__v") > 1, F.lit(1))).alias("redelivered_individuals"))
+    return counts.join(redelivered, "addr_key").select(
+        "addr_key", "row_count", "households", "individuals", "redelivered_individuals")
+
 # ----------------------------------------------------------------- SQL statements of the results
 
 PROSPECT_LATEST_RECORDS_SQL = """
@@ -253,3 +274,13 @@ SELECT individual_key, updated_at, given_name1, trim(given_name1, '-&*') AS give
        trim(surname, '-&*') AS surname_trim
 FROM prospects
 """
+
+ADDRESS_HOUSEHOLD_PROFILE_SQL = """
+SELECT c.addr_key, c.row_count, c.households, c.individuals, r.redelivered_individuals
+FROM (SELECT addr_key, COUNT(*) AS row_count, COUNT(DISTINCT hh_key) AS households,
+             COUNT(DISTINCT individual_key) AS individuals FROM prospects GROUP BY addr_key) c
+JOIN (SELECT addr_key, COUNT(*) FILTER (WHERE v > 1) AS redelivered_individuals
+      FROM (SELECT addr_key, individual_key, COUNT(DISTINCT updated_at) AS v FROM prospects
+            GROUP BY addr_key, individual_key)
+      GROUP BY addr_key) r ON c.addr_key = r.addr_key
+"""

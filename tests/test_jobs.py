@@ -31,6 +31,7 @@ CASES = [
     (U.zip_tdu_normalized_conflicts, U.ZIP_TDU_NORMALIZED_CONFLICTS_SQL),
     (P.prospect_latest_records, P.PROSPECT_LATEST_RECORDS_SQL),
     (P.prospect_key_audit, P.PROSPECT_KEY_AUDIT_SQL),
+    (P.address_household_profile, P.ADDRESS_HOUSEHOLD_PROFILE_SQL),
     (P.prospect_exact_duplicates, P.PROSPECT_EXACT_DUPLICATES_SQL),
     (P.prospect_household_member_number, P.PROSPECT_HOUSEHOLD_MEMBER_NUMBER_SQL),
     (P.prospect_email_domain, P.PROSPECT_EMAIL_DOMAIN_SQL),
