@@ -143,3 +143,28 @@ def test_hot_key_is_spread_over_tasks(spark):
             spark.conf.set(k, v)
     assert sorted_tasks > 1
     assert tuple(hot) == (1, 10000, 10000)
+
+
+def test_numbering_across_many_files(spark):
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled",
+            "spark.sql.files.maxRecordsPerFile")
+    old = {k: spark.conf.get(k) for k in keys}
+    try:
+        # many sort ranges, and several files per range, so offsets span many files
+        spark.conf.set("spark.sql.shuffle.partitions", "37")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.files.maxRecordsPerFile", "300")
+        df = spark.range(40000).select((F.col("id") % 13).alias("k"), (F.col("id") * 7919 % 40000).alias("t"))
+        rn = global_row_number(df.repartition(9), [F.col("k"), F.col("t")], out="rn")
+        got = sorted((r.k, r.t, r.rn) for r in rn.collect())
+        ids = number_by_group(df.repartition(9), ["k"], out="id").collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert [x[2] for x in got] == list(range(1, 40001))
+    assert sorted(r.id for r in ids) == list(range(1, 40001))
+    lo = {}
+    for r in ids:
+        a, b = lo.get(r.k, (r.id, r.id))
+        lo[r.k] = (min(a, r.id), max(b, r.id))
+    assert all(lo[k][1] + 1 == lo[k + 1][0] for k in range(12))
