@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.llm import near_duplicates as duplicates
-from audiencekit.llm import quality_rules, toxicity
+from audiencekit.llm import packing, quality_rules, token_records, toxicity
+from audiencekit.session import new_store
 from audiencekit.sources.tables import read_table
 
 
@@ -38,3 +39,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (score >= toxicity.THRESHOLD).cast("int").alias("predicted"),
         F.col("toxicity.sentence").alias("worst_sentence"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return packing.packed(read_table(spark, tables_dir, "documents"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token records in ID order; return what is read back."""
+    path = new_store(spark, "tokens")
+    index = token_records.write_records(read_table(spark, tables_dir, "documents"), path)
+    return token_records.checksums(token_records.read_records(index, path))

@@ -24,6 +24,9 @@ SENTENCE_END = r"[.!?\n]+"
 BUCKETS = 1 << 18
 BEGINNINGS = (3, 4, 5, 6)
 THRESHOLD = 0.7
+START_BIAS = -8.0
+MIN_DOCUMENTS = 3
+MIN_PRECISION = 0.85
 
 
 @dataclass
@@ -85,25 +88,50 @@ class ToxicityModel:
         return -np.expm1(total)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, turns: int = 200, rate: float = 0.1, penalty: float = 1e-5) -> ToxicityModel:
-    """Fit document labels by gradient steps (Adam) on the noisy-or likelihood."""
+def telling_features(s: Sentences, toxic: np.ndarray) -> np.ndarray:
+    """Features found in ``MIN_DOCUMENTS`` toxic documents or more, and far
+    likelier there than in clean ones. All others stay at weight 0."""
+    words = len(s.features)
+    found = np.unique(s.text[s.sentence].astype(np.int64) * words + s.codes)
+    text, word = found // words, found % words
+
+    def documents(label: int) -> np.ndarray:
+        rows = toxic[text] == label
+        pairs = np.unique((text[rows][:, None] * BUCKETS + s.features[word[rows]]).ravel())
+        return np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+
+    bad, good = documents(1), documents(0)
+    bad_rate, good_rate = bad / max(1, (toxic == 1).sum()), (good + 1) / max(1, (toxic == 0).sum())
+    return (bad >= MIN_DOCUMENTS) & (bad_rate > MIN_PRECISION * (bad_rate + good_rate))
+
+
+def fit(texts: pa.Array, toxic: np.ndarray, turns: int = 100, rate: float = 0.2, penalty: float = 1e-4) -> ToxicityModel:
+    """Fit document labels by gradient steps (Adam) on the noisy-or likelihood.
+
+    Weights stay at 0 or above: a harmless word does not excuse an insult."""
     s, n = read_sentences(texts), len(toxic)
-    model = ToxicityModel(np.zeros(BUCKETS), -5.0)
-    params, first, second = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
-    params[-1] = model.bias
-    width = s.features.shape[1]
+    telling = telling_features(s, toxic)
+    used = telling[s.features].any(axis=1)[s.codes]
+    words, code = np.unique(s.codes[used], return_inverse=True)
+    sentence, features = s.sentence[used], s.features[words]
+    width = features.shape[1]
+    params = np.append(np.zeros(BUCKETS), START_BIAS)
+    first, second = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for turn in range(1, turns + 1):
-        p = model.sentence_scores(s)
-        document = np.clip(model.text_scores(s, n), 1e-9, 1 - 1e-9)
+        by_word = params[features].sum(axis=1)
+        z = np.bincount(sentence, weights=by_word[code], minlength=len(s.text)) + params[-1]
+        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        clean = np.bincount(s.text, weights=np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=n)
+        document = np.clip(-np.expm1(clean), 1e-9, 1 - 1e-9)
         slope = p * np.where(toxic == 1, -(1 - document) / document, 1.0)[s.text] / n
-        by_word = np.bincount(s.codes, weights=slope[s.sentence], minlength=len(s.features))
-        gradient = np.append(np.bincount(s.features.ravel(), weights=np.repeat(by_word, width), minlength=BUCKETS), slope.sum())
-        gradient[:-1] += penalty * params[:-1]
+        by_word = np.bincount(code, weights=slope[sentence], minlength=len(words))
+        gradient = np.bincount(features.ravel(), weights=np.repeat(by_word, width), minlength=BUCKETS)
+        gradient = np.append(np.where(telling, gradient + penalty * params[:-1], 0), slope.sum())
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         params -= rate * (first / (1 - 0.9**turn)) / (np.sqrt(second / (1 - 0.999**turn)) + 1e-8)
-        model = ToxicityModel(params[:-1], float(params[-1]))
-    return ToxicityModel(model.weights.astype(np.float32), model.bias)
+        params[:-1] = np.maximum(params[:-1], 0)
+    return ToxicityModel(params[:-1].astype(np.float32), float(params[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> ToxicityModel:
@@ -117,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> Toxi
     sample = F.broadcast(picked[0].union(picked[1]))  # at most max_documents IDs
     rows = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").toPandas()
     if not (rows["toxic"] == 1).any():
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), -5.0)
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), START_BIAS)
     return fit(pa.array(rows["text"], pa.string(), from_pandas=True), rows["toxic"].to_numpy())
 
 
