@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.llm import near_duplicates as duplicates
-from audiencekit.llm import packing, quality_rules, token_records, toxicity
+from audiencekit.llm import mixing, packing, quality_rules, token_records, toxicity, url_filter
 from audiencekit.session import new_store
 from audiencekit.sources.tables import read_table
 
+#: Rules of the crawl: whole registries, or one host's section in a language.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each to keep."""
@@ -51,3 +54,14 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_store(spark, "tokens")
     index = token_records.write_records(read_table(spark, tables_dir, "documents"), path)
     return token_records.checksums(token_records.read_records(index, path))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is to be crawled, and the rule that said so."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judged(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "blocked_score")
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, repeated or thinned so that small sources weigh more, in random order."""
+    return mixing.mixed(read_table(spark, tables_dir, "documents"))
