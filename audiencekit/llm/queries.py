@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.llm import near_duplicates as duplicates
-from audiencekit.llm import mixing, packing, quality_rules, token_records, toxicity, url_filter
+from audiencekit.llm import html_text, mixing, packing, quality_rules, token_records, toxicity, url_filter
 from audiencekit.session import new_store
 from audiencekit.sources.tables import read_table
 
@@ -65,3 +65,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, repeated or thinned so that small sources weigh more, in random order."""
     return mixing.mixed(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other boilerplate."""
+    pages = html_text.extracted(read_table(spark, tables_dir, "pages"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
