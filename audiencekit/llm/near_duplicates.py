@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.llm.components import connected_components
 from audiencekit.llm.storage import stored
-from audiencekit.llm.words import mix, shingle_sets
+from audiencekit.llm.words import mix, shingle_sets, slices
 
 SHINGLE_WORDS = 5
 SKETCH = 32
@@ -53,7 +53,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     and in practice only those, have equal ``set_key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
             keys = [f"{int(s.sum()):016x}{int(mix(s ^ np.uint64(0x5BD1E995)).sum()):016x}" for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -73,7 +73,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
     """``(id, shingles)`` of ``docs(id, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), _lists([_signed(s) for s in sets])], ["id", "shingles"]

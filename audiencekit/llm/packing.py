@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.llm.storage import stored
 from audiencekit.llm.tokens import default_tokenizer, encoder, with_end
+from audiencekit.llm.words import slices
 
 CAPACITY = 2048
 GROUP_PIECES = 16_384
@@ -108,7 +109,7 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, capac
     path = tokenizer or default_tokenizer()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, starts = with_end(*encoder(path).encode(batch.column("text")), end_id)
             counts = -(-np.diff(starts) // capacity)
             doc = np.repeat(np.arange(len(counts)), counts)

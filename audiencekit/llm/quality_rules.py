@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.llm.storage import stored
-from audiencekit.llm.words import hash_windows, mix, one_array, pieces, split_words
+from audiencekit.llm.words import by_slices, hash_windows, mix, one_array, pieces, split_words
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -89,6 +89,9 @@ def with_counts(docs: DataFrame, text: str = "text", column: str = "signals") ->
 
     @F.arrow_udf(", ".join(f"{c} long" for c in COUNTS))
     def signals(texts: pa.Array) -> pa.Array:
+        return by_slices(count, texts)
+
+    def count(texts: pa.Array) -> pa.Array:
         counts = count_signals(texts)
         return pa.StructArray.from_arrays([pa.array(counts[c].astype(np.int64)) for c in COUNTS], COUNTS)
 

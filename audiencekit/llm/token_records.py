@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekit.llm.tokens import default_tokenizer, encoder, with_end
+from audiencekit.llm.words import slices
 
 MASK = 0xA282EAD8
 HEADER, FOOTER = 12, 4
@@ -81,7 +82,7 @@ def write_records(
         width = 2 if words.tokenizer.get_vocab_size() <= 1 << 16 else 4
         position = start = 0
         with store.open_output_stream(f"{target}/records/{name}") as out:
-            for batch in batches:
+            for batch in slices(batches):
                 ids, starts = with_end(*words.encode(batch.column("text")), end_id)
                 data, places = memoryview(ids.astype(f"<u{width}").tobytes()), []
                 for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist()):

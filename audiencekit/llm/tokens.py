@@ -25,7 +25,7 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes batches of texts and remembers the words it has met."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 

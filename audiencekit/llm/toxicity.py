@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiencekit.llm.words import one_array, split_words
+from audiencekit.llm.words import by_slices, one_array, split_words
 
 SENTENCE_END = r"[.!?\n]+"
 BUCKETS = 1 << 18
@@ -97,8 +97,10 @@ def telling_features(s: Sentences, toxic: np.ndarray) -> np.ndarray:
 
     def documents(label: int) -> np.ndarray:
         rows = toxic[text] == label
-        pairs = np.unique((text[rows][:, None] * BUCKETS + s.features[word[rows]]).ravel())
-        return np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+        count = np.zeros(BUCKETS, np.int64)
+        for feature in s.features.T:  # one at a time, to bound the driver's memory
+            count += np.bincount(np.unique(text[rows] * BUCKETS + feature[word[rows]]) % BUCKETS, minlength=BUCKETS)
+        return count
 
     bad, good = documents(1), documents(0)
     bad_rate, good_rate = bad / max(1, (toxic == 1).sum()), (good + 1) / max(1, (toxic == 0).sum())
@@ -134,7 +136,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, turns: int = 100, rate: float = 0.2,
     return ToxicityModel(params[:-1].astype(np.float32), float(params[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> ToxicityModel:
     """Fit on at most ``max_documents`` labelled documents of ``docs(doc_id,
     text)``: up to half of them toxic, each half picked by a hash of its ID.
     Rows with a NULL label are not used; without any label every text scores low."""
@@ -157,6 +159,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", col
 
     @F.arrow_udf("score double, sentence int, sentence_score double")
     def score(texts: pa.Array) -> pa.Array:
+        return by_slices(score_slice, texts)
+
+    def score_slice(texts: pa.Array) -> pa.Array:
         s, n = read_sentences(texts), len(texts)
         each = shared.value.sentence_scores(s)
         order = np.lexsort((-s.number, each, s.text))

@@ -8,6 +8,7 @@ per-word work is done once per distinct word and then gathered.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,26 @@ def one_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+SLICE_BYTES = 4 << 20
+
+
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text, since word arrays
+    take many times the memory of the text. A longer text is a batch of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
+        starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist()]
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def by_slices(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """``compute(texts)`` for an element-wise ``compute``, in slices."""
+    parts = [compute(b.column(0)) for b in slices([pa.RecordBatch.from_arrays([one_array(texts)], ["text"])])]
+    return parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
+
+
 def pieces(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Codes, owner of each code and dictionary of a list-of-text array."""
     encoded = one_array(lists.flatten()).dictionary_encode()
