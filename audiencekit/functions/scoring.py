@@ -33,6 +33,7 @@ class Feature:
       ``indicator``  1 when the input equals ``match`` (or is NULL and
                      ``null_value`` is 1), else 0; integer.
       ``presence``   1 when the input is not NULL, else 0; integer.
+      ``known``      the same as a double, for a measure that counts by being there.
       ``capped``     NULL becomes ``fill``; then the first matching bound
                      replaces the value. A fill value is never capped.
       ``raw``        the input itself, NULL kept: a NULL makes the logit NULL.
@@ -63,6 +64,8 @@ class Feature:
             )
         if self.kind == "presence":
             return x.isNotNull().cast("int")
+        if self.kind == "known":
+            return x.isNotNull().cast("double")
         if self.kind == "raw":
             return x.cast("double")
         if self.kind != "capped":
@@ -154,10 +157,10 @@ NATIONAL_MODEL = LogisticModel(
         Feature("invest_insur_investments_all", "presence", +1.0),
         Feature("mt_active_on_fb", "raw", +1.0),
         _cap_one("mt_retired_but_still_working", -1.0),
-        _cap_one("num_sourc_verify_hh", +1.0, (Bound("<", 1, 1), Bound(">", 1, 1)), transform="square"),
+        Feature("num_sourc_verify_hh", "known", +1.0),
         _cap_one("distance", -1.0, (Bound(">", 1, 1),)),
-        _cap_one("mt_likely_cruiser", -1.0, (Bound(">", 1, 1), Bound("<", 1, 1))),
-        _cap_one("mt_online_magazinenewspaper_subscribers", -1.0, (Bound(">", 1, 1), Bound("<", 1, 1))),
+        Feature("mt_likely_cruiser", "known", -1.0),
+        Feature("mt_online_magazinenewspaper_subscribers", "known", -1.0),
         _cap_one("mt_price_motivated_personal_care_product_users", +1.0, (Bound("<", 1, 1),)),
         _cap_one("mt_monitored_home_security_system_owners", -1.0, (Bound(">", 1, 1), Bound("<=", 0, 1)),
                  transform="sqrt"),

@@ -49,7 +49,8 @@ def after_first(s: ColumnOrName, sep: str) -> Column:
     ``substring_index(s, sep, -1)`` would cut at the last occurrence instead.
     """
     c = _col(s)
-    return F.substr(c, F.position(F.lit(sep), c) + F.lit(len(sep)))
+    at = F.position(F.lit(sep), c)
+    return F.when(at > 0, F.substr(c, at + F.lit(len(sep)))).otherwise(c)
 
 
 def before_first(s: ColumnOrName, sep: str) -> Column:

@@ -27,6 +27,17 @@ def read_id_table(spark, path: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").parquet(path)
 
 
+def finish_appends(spark, path: str) -> None:
+    """Publish appends that claimed their IDs but stopped before their rows
+    became visible; the claim names where the rows are."""
+    for claim in fs.list_files(spark, f"{path}/_commits"):
+        final = f"{path}/batch-{claim.path.rsplit('/', 1)[-1]}"
+        if not fs.exists(spark, final):
+            staging = fs.read_text(spark, claim.path)
+            if staging.startswith(f"{path}/_staging-") and fs.exists(spark, staging):
+                fs.rename(spark, staging, final)
+
+
 def append_with_ids(df: DataFrame, path: str, order: Sequence[Column], id_col: str = "id") -> DataFrame:
     """Append ``df`` to the stored table at ``path`` with IDs that continue it.
 
@@ -38,6 +49,7 @@ def append_with_ids(df: DataFrame, path: str, order: Sequence[Column], id_col: s
     Returns the appended rows.
     """
     spark = df.sparkSession
+    finish_appends(spark, path)
     if fs.list_files(spark, path):
         current = read_id_table(spark, path).agg(F.max(id_col)).first()[0] or 0
     else:
@@ -47,11 +59,15 @@ def append_with_ids(df: DataFrame, path: str, order: Sequence[Column], id_col: s
     numbered = numbered.select(id_col, *[c for c in df.columns if c != id_col])
     staging = f"{path}/_staging-{uuid.uuid4().hex}"
     numbered.write.parquet(staging)
+    if spark.read.parquet(staging).isEmpty():  # no rows claim no IDs
+        empty = spark.createDataFrame([], numbered.schema)
+        fs.delete_own(spark, staging)
+        return empty
     marker = f"{path}/_commits/{first_id:020d}"
     if not fs.create_exclusive(spark, marker, staging):
         fs.delete_own(spark, staging)
         raise ConcurrentAppendError(f"IDs from {first_id} were claimed by another append to {path}")
     final = f"{path}/batch-{first_id:020d}"
-    if not fs.rename(spark, staging, final):
+    if not fs.rename(spark, staging, final) and not fs.exists(spark, final):
         raise RuntimeError(f"could not publish appended rows at {final}")
     return spark.read.parquet(final)

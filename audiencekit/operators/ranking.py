@@ -92,7 +92,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_nu
     located = _sorted_copy(df, order)
     offsets = _file_offsets(located)
     extra = [F.col("__tn").cast("long").alias(total_out)] if total_out else []
-    return located.join(F.broadcast(offsets), ["__part", "__file"]).select(
+    return located.join(offsets, ["__part", "__file"]).select(
         *[F.col(c) for c in cols],
         (F.col("__on") + F.col("__row") + F.lit(start)).cast("long").alias(out),
         *extra,
@@ -117,7 +117,7 @@ def global_prefix(df: DataFrame, order: Sequence[Column], weight: str,
     local = located.select("*", F.coalesce(F.sum(weight).over(inside), F.lit(0)).alias("__lw"))
     offsets = _file_offsets(located, weight)
     extra = [F.col("__tw").cast("long").alias(total_out)] if total_out else []
-    return local.join(F.broadcast(offsets), ["__part", "__file"]).select(
+    return local.join(offsets, ["__part", "__file"]).select(
         *[F.col(c) for c in cols],
         (F.col("__ow") + F.col("__lw")).cast("long").alias(before_out),
         (F.col("__on") + F.col("__row") + F.lit(1)).cast("long").alias(index_out),

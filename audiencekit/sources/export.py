@@ -19,10 +19,6 @@ from audiencekit.sources import fs
 SINGLE_FILE_LIMIT_BYTES = 4_900_000_000
 # Size each parallel part file aims at.
 PART_TARGET_BYTES = 16_000_000
-# Gzip shrinks delimited text by well under this factor; a table whose plain
-# text exceeds the limit by more cannot fit and is refused before any writing.
-MAX_COMPRESSION_RATIO = 50
-
 
 class ExportTooLargeError(RuntimeError):
     """The single export file would exceed its size limit; nothing was written."""
@@ -34,14 +30,18 @@ def csv_line_bytes(df: DataFrame, delimiter: str = ",", null_text: str = "") ->
     return df.select((F.octet_length(F.concat_ws(delimiter, *fields)) + 1).alias("line_bytes"))
 
 
-def estimated_text_bytes(df: DataFrame, null_text: str = "", sample_rows: int = 10_000) -> int:
-    """Plain-text size of ``df`` estimated from its row count and the mean line
-    length of its first ``sample_rows`` rows (cheap on a stored table)."""
-    rows = df.count()
-    if rows == 0:
-        return 0
-    mean = csv_line_bytes(df.limit(sample_rows), null_text=null_text).agg(F.avg("line_bytes")).first()[0] or 0
-    return int(rows * mean)
+def plain_numbers(df: DataFrame) -> DataFrame:
+    """``df`` with floating-point columns as text without exponents (``0.0005``,
+    not ``5.0E-4``) wherever that text reads back to the same value."""
+
+    def plain(name: str):
+        text = F.col(name).cast("string")
+        digits = F.rtrim(text.try_cast("decimal(38,20)").cast("string"), F.lit("0"))
+        digits = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+        exact = text.contains("E") & (digits.try_cast("double") == F.col(name))
+        return F.when(exact, digits).otherwise(text).alias(name)
+
+    return df.select(*[plain(c) if t in ("double", "float") else F.col(c) for c, t in df.dtypes])
 
 
 def export_csv_parts(df: DataFrame, folder: str, target_bytes: int = PART_TARGET_BYTES) -> list[fs.FileInfo]:
@@ -52,6 +52,7 @@ def export_csv_parts(df: DataFrame, folder: str, target_bytes: int = PART_TARGET
     follows from it, and rows are dealt round-robin so every file gets the
     same share. Returns the written files.
     """
+    df = plain_numbers(df)
     stats = csv_line_bytes(df).agg(F.sum("line_bytes").alias("b"), F.count(F.lit(1)).alias("n")).first()
     total, rows = int(stats.b or 0), int(stats.n or 0)
     files = max(1, math.ceil(total / target_bytes))
@@ -77,41 +78,31 @@ def export_csv_single(df: DataFrame, path: str, limit_bytes: int = SINGLE_FILE_L
 
     No header; a field is enclosed in double quotes only when it needs them
     (a quote inside is doubled); NULL is written as ``null``; outer spaces are
-    kept. The rows are computed in parallel and written by one task, since one
-    file has one writer; what that task receives is bounded: a table whose
-    plain text (estimated from its row count and a sample of lines) could not
-    compress below ``limit_bytes`` is refused before anything is written, and a file that comes out over the limit is removed
-    and the job fails, leaving nothing at ``path``.
-    Returns the file size.
+    kept. Tasks write gzip parts in parallel. If their sizes add up to more than
+    ``limit_bytes`` the job fails and ``path`` stays as it was; otherwise they are
+    joined, since gzip files one after another are a gzip file, and replace any
+    earlier export at ``path``. Returns the file size.
     """
     spark = df.sparkSession
-    plain = estimated_text_bytes(df, null_text="null")
-    if plain > limit_bytes * MAX_COMPRESSION_RATIO:
-        raise ExportTooLargeError(
-            f"{plain} bytes of text cannot compress below the limit of {limit_bytes}; nothing was written")
     staging = f"{path}._staging-{uuid.uuid4().hex}"
-    (
-        df.repartition(1)
-        .write.option("compression", "gzip")
-        .csv(staging, header=False, nullValue="null", emptyValue='""', quote='"', escape='"',
-             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    )
-    parts = fs.list_files(spark, staging)
-    if len(parts) != 1:
-        fs.delete_own(spark, staging)
-        raise RuntimeError(f"expected one export file, found {len(parts)}")
-    size = parts[0].size
-    if size > limit_bytes:
-        fs.delete_own(spark, staging)
-        raise ExportTooLargeError(f"export would be {size} bytes, over the limit of {limit_bytes}")
-    if not fs.rename(spark, parts[0].path, path):
+    try:
+        (
+            df.write.option("compression", "gzip").option("lineSep", "\n")
+            .csv(f"{staging}/parts", header=False, nullValue="null", emptyValue='""', quote='"', escape='"',
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        )
+        parts = sorted(fs.list_files(spark, f"{staging}/parts"), key=lambda f: f.path)
+        size = sum(f.size for f in parts)
+        if size > limit_bytes:
+            raise ExportTooLargeError(f"export would be {size} bytes, over the limit of {limit_bytes}")
+        fs.join_files(spark, [f.path for f in parts], f"{staging}/joined")
+        fs.replace_file(spark, f"{staging}/joined", path)
+    finally:
         fs.delete_own(spark, staging)
-        raise RuntimeError(f"could not move the export to {path}")
-    fs.delete_own(spark, staging)
     return size
 
 
 def read_csv_single(spark, path: str, schema: StructType) -> DataFrame:
     """Read back a file written by :func:`export_csv_single` (name ending ``.gz``)."""
     return spark.read.csv(path, schema=schema, header=False, nullValue="null", quote='"', escape='"',
-                          multiLine=True, mode="FAILFAST")
+                          multiLine=True, lineSep="\n", mode="FAILFAST")

@@ -42,6 +42,39 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
 
 
+def join_files(spark: SparkSession, sources: list[str], target: str) -> None:
+    """Write the bytes of ``sources``, one after another, to the new file
+    ``target``. They stream through a small buffer."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs(spark, target)
+    out = fs.create(p, False)
+    for source in sources:
+        data = fs.open(jvm.org.apache.hadoop.fs.Path(source))
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(data, out, 1 << 20, False)
+        data.close()
+    out.close()
+
+
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` in one step, in place of any file there."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    source, target = (hadoop.Path(qualify(spark, p)) for p in (src, dst))
+    how = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    how[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(source.toUri(), conf).rename(source, target, how)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, p = _fs(spark, path)
+    data = fs.open(p)
+    try:
+        return bytes(data.readAllBytes()).decode("utf-8")
+    finally:
+        data.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (a staging folder)."""
     fs, p = _fs(spark, path)
@@ -58,7 +91,9 @@ def create_exclusive(spark: SparkSession, path: str, text: str = "") -> bool:
     try:
         out = fs.create(p, False)
     except Exception:
-        return False
+        if fs.exists(p):
+            return False
+        raise
     out.write(bytearray(text.encode("utf-8")))
     out.close()
     return True

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from audiencekit.sources import fs
 from audiencekit.sources.export import (ExportTooLargeError, export_csv_parts, export_csv_single, read_csv_parts,
                                         read_csv_single)
+from audiencekit.plans.landing import SCF_SCHEMA, export_scf_parts
 
 SCHEMA = "id long, name string, score double"
 # text with commas, quotes, outer spaces, an empty string and NULLs, made up for the test
@@ -49,9 +50,28 @@ def test_parts_stay_near_target(spark, scratch):
     assert back.count() == 60000 and back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
-def test_single_gzip_refuses_hopeless_input_before_writing(spark, scratch):
-    df = spark.range(5000).select(F.lit("x" * 100).alias("t"))
-    path = os.path.join(scratch, "never.csv.gz")
-    with pytest.raises(ExportTooLargeError):
-        export_csv_single(df, path, limit_bytes=1_000)
-    assert fs.list_files(spark, scratch) == []
+def test_single_gzip_takes_compressible_text_and_replaces_an_earlier_export(spark, scratch):
+    path = os.path.join(scratch, "again.csv.gz")
+    for rows in (20000, 5000):
+        df = spark.range(rows).select(F.lit("x" * 100).alias("t"))
+        assert export_csv_single(df, path, limit_bytes=50_000) < 50_000
+        assert read_csv_single(spark, path, df.schema).count() == rows
+    assert [f.path.rsplit("/", 1)[-1] for f in fs.list_files(spark, scratch)] == ["again.csv.gz"]
+
+
+def test_carriage_returns_survive_a_single_export(spark, scratch):
+    # line breaks in every position, made up for the test
+    df = spark.createDataFrame([(1, "a\rb"), (2, "c\r\nd"), (3, "e\nf"), (4, 'g"\r,h')], "id long, note string")
+    path = os.path.join(scratch, "breaks.csv.gz")
+    export_csv_single(df, path)
+    back = read_csv_single(spark, path, df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_exported_scf_numbers_are_plain_and_all_read_back(spark, scratch):
+    rows = spark.createDataFrame([(1, 2, 3, 0.0005), (4, 5, 6, 12345678.5), (7, 8, 9, None)], SCF_SCHEMA)
+    folder = os.path.join(scratch, "scf")
+    back = export_scf_parts(spark, rows, folder)
+    assert sorted(back.collect()) == sorted(rows.collect())
+    text = "\n".join(r.value for r in spark.read.text(folder).collect())
+    assert "0.0005" in text and "12345678.5" in text and "E" not in text

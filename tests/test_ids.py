@@ -33,3 +33,21 @@ def test_racing_append_fails_instead_of_reusing_ids(spark, scratch):
     with pytest.raises(ConcurrentAppendError):
         append_with_ids(spark.createDataFrame([(2, 0.6, 2)], SCHEMA), target, order())
     assert read_id_table(spark, target).count() == 1
+
+
+def test_empty_append_does_not_block_later_ones(spark, scratch):
+    target = os.path.join(scratch, "ids")
+    assert append_with_ids(spark.createDataFrame([], SCHEMA), target, order()).count() == 0
+    append_with_ids(spark.createDataFrame([(1, 0.5, 1)], SCHEMA), target, order())
+    assert append_with_ids(spark.createDataFrame([], SCHEMA), target, order()).count() == 0
+    append_with_ids(spark.createDataFrame([(2, 0.5, 1)], SCHEMA), target, order())
+    assert sorted(r.id for r in read_id_table(spark, target).collect()) == [1, 2]
+
+
+def test_next_append_finishes_an_interrupted_one(spark, scratch):
+    target = os.path.join(scratch, "ids")
+    staging = f"{target}/_staging-stopped"
+    spark.createDataFrame([(1, 9, 0.5, 1)], "id long, " + SCHEMA).write.parquet(staging)
+    assert fs.create_exclusive(spark, f"{target}/_commits/{1:020d}", staging)
+    append_with_ids(spark.createDataFrame([(2, 0.6, 2)], SCHEMA), target, order())
+    assert sorted((r.id, r.hh_key) for r in read_id_table(spark, target).collect()) == [(1, 9), (2, 2)]
