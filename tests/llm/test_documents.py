@@ -5,12 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from audiencekit.llm import fingerprints, mixing, packing, quality_rules, token_records, toxicity
 from audiencekit.llm.near_duplicates import near_duplicates
-from audiencekit.llm.tokens import default_tokenizer
+from audiencekit.llm.tokens import WordEncoder, default_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string"
 
@@ -169,3 +170,18 @@ def test_fingerprint_likeness_estimates_weighted_jaccard(spark):
     pair = spark.createDataFrame([(found[1], found[2])], "a string, b string")
     near = pair.select(fingerprints.likeness("a", "b")).first()[0]
     assert near == pytest.approx(sum((x & y).values()) / sum((x | y).values()), abs=0.15)
+
+
+def test_encoder_equals_the_tokenizer_on_every_kind_of_word():
+    texts = [  # made up for the test
+        "It's the END, the End. The end... and don't 're 'S l'été, L'ÉTÉ;",
+        "<|endoftext|> <|ENDOFTEXT|>, x<|endoftext|>, a_b_. http://a.b/c?d=e. 12,5 1. ab12.",
+        "½. Ⅳ. é. a≮ क़ क़. ΟΔΟΣ. İstanbul, ﬁ. 漢字, 힣. 𝒜, x\x01, \x85y.",
+        "",
+        None,
+    ]
+    words = WordEncoder(default_tokenizer())
+    for _ in range(2):  # the second time from memory
+        ids, starts = words.encode(pa.array(texts))
+        found = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])]
+        assert found == [words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
