@@ -53,7 +53,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token records in ID order; return what is read back."""
     path = new_store(spark, "tokens")
     index = token_records.write_records(read_table(spark, tables_dir, "documents"), path)
-    return token_records.checksums(token_records.read_records(index, path))
+    return token_records.checksums(index, path)
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

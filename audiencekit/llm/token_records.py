@@ -31,7 +31,7 @@ from audiencekit.llm.words import slices
 MASK = 0xA282EAD8
 HEADER, FOOTER = 12, 4
 INDEX = "doc_id long, file string, position long, bytes long, n_tokens long, width int, start_in_file long"
-READ_BYTES = 32 << 20
+READ_BYTES = 8 << 20
 
 
 def masked_crc(data: bytes | memoryview) -> int:
@@ -115,48 +115,49 @@ def read_index(spark, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/index")
 
 
+def _fetched(batch: pa.RecordBatch, path: str) -> Iterator[tuple[pa.Array, pa.Array, list[np.ndarray]]]:
+    """IDs, starts and token sequences for index rows, neighbouring records
+    together, up to ``READ_BYTES`` at a time."""
+    store, target = open_store(path)
+    rows = sorted(zip(*(batch.column(c).to_pylist() for c in ("file", "position", "bytes", "width", "doc_id", "start"))), key=lambda r: r[:2])
+    at = 0
+    while at < len(rows):
+        end, (file, first, size, *_) = at + 1, rows[at]
+        last = first + size
+        while end < len(rows) and rows[end][0] == file and rows[end][1] == last and last - first < READ_BYTES:
+            last, end = last + rows[end][2], end + 1
+        with store.open_input_file(f"{target}/records/{file}") as source:
+            data = memoryview(source.read_at(last - first, first))
+        sequences = [
+            np.frombuffer(unframe(data[p - first : p - first + n]), f"<u{width}") for _, p, n, width, *_ in rows[at:end]
+        ]
+        yield pa.array([r[4] for r in rows[at:end]], pa.int64()), pa.array([r[5] for r in rows[at:end]], pa.int64()), sequences
+        at = end
+
+
 def read_records(index: DataFrame, path: str) -> DataFrame:
-    """``(doc_id, start, ids)`` for the rows of ``index``, in whatever order they
-    are. Neighbouring records are fetched together, up to ``READ_BYTES`` at a time."""
+    """``(doc_id, start, ids)`` for the rows of ``index``, in whatever order they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, target = open_store(path)
         for batch in batches:
-            rows = sorted(zip(*(batch.column(c).to_pylist() for c in ("file", "position", "bytes", "width", "doc_id", "start"))), key=lambda r: r[:2])
-            at = 0
-            while at < len(rows):
-                end, (file, first, size, *_) = at + 1, rows[at]
-                last = first + size
-                while end < len(rows) and rows[end][0] == file and rows[end][1] == last and last - first < READ_BYTES:
-                    last, end = last + rows[end][2], end + 1
-                with store.open_input_file(f"{target}/records/{file}") as source:
-                    data = memoryview(source.read_at(last - first, first))
-                payloads = [
-                    np.frombuffer(unframe(data[p - first : p - first + n]), f"<u{width}").astype(np.int32)
-                    for _, p, n, width, *_ in rows[at:end]
-                ]
-                offsets = np.concatenate([[0], np.cumsum([len(p) for p in payloads])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([r[4] for r in rows[at:end]], pa.int64()),
-                        pa.array([r[5] for r in rows[at:end]], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(payloads))),
-                    ],
-                    ["doc_id", "start", "ids"],
-                )
-                at = end
+            for doc_ids, starts, sequences in _fetched(batch, path):
+                offsets = np.concatenate([[0], np.cumsum([len(s) for s in sequences])]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sequences).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([doc_ids, starts, ids], ["doc_id", "start", "ids"])
 
     return index.mapInArrow(run, "doc_id long, start long, ids array<int>")
 
 
-def checksums(records: DataFrame) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids_crc32)`` of ``read_records``; the checksum
-    is over the IDs as little-endian 32-bit numbers."""
+def checksums(index: DataFrame, path: str) -> DataFrame:
+    """``(doc_id, start, n_tokens, ids_crc32)`` of the records read back for the
+    rows of ``index``; the checksum is over the IDs as little-endian 32-bit
+    numbers. The IDs stay in the task that reads them."""
 
-    @F.arrow_udf("long")
-    def crc(ids: pa.Array) -> pa.Array:
-        data = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
-        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-        return pa.array([zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_ids, starts, sequences in _fetched(batch, path):
+                sizes = pa.array([len(s) for s in sequences], pa.int64())
+                sums = pa.array([zlib.crc32(s.astype("<u4")) for s in sequences], pa.int64())
+                yield pa.RecordBatch.from_arrays([doc_ids, starts, sizes, sums], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return records.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), crc("ids").alias("ids_crc32"))
+    return index.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -2,6 +2,7 @@
 rows, against brute force or an exact round trip."""
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -141,6 +142,10 @@ def test_token_records_round_trip_in_id_order(spark, scratch):
         expected = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert (got[10 + i].start, got[10 + i].ids) == (start, expected)
         start += len(expected)
+    for r in token_records.checksums(index, scratch).collect():
+        ids = got[r.doc_id].ids
+        assert (r.start, r.n_tokens) == (got[r.doc_id].start, len(ids))
+        assert r.ids_crc32 == zlib.crc32(np.array(ids, "<u4"))
     with pytest.raises(ValueError):
         token_records.unframe(memoryview(token_records.frame(b"payload")[:-1] + b"?"))
 
