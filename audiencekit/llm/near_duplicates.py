@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.llm.components import connected_components
+from audiencekit.llm.membership import with_ids
 from audiencekit.llm.storage import stored
 from audiencekit.llm.words import mix, shingle_sets, slices
 
@@ -205,8 +206,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = stored(_estimated(pairs, classes, percent), "pairs")
 
     crowded = stored(shared.where(f"members > {SHORT_LIST}").select("id").distinct(), "crowded")
-    wanted = pairs.select("a").union(pairs.select("b")).union(crowded).distinct().toDF("id")
-    sets = full_sets(texts.where("id IS NOT NULL").join(wanted, "id", "left_semi")).where(F.size("shingles") > 0)
+    wanted = stored(pairs.select("a").union(pairs.select("b")).union(crowded).distinct().toDF("id"), "wanted")
+    sets = full_sets(with_ids(texts, wanted)).where(F.size("shingles") > 0)
     sets = stored(sets, "sets")
     links = _confirmed(pairs, sets, percent)
     if not crowded.isEmpty():

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audiencekit.llm import fingerprints, mixing, packing, quality_rules, token_records, toxicity
+from audiencekit.llm.membership import with_ids
 from audiencekit.llm.near_duplicates import near_duplicates
 from audiencekit.llm.tokens import WordEncoder, default_tokenizer
 
@@ -63,6 +64,16 @@ def test_near_duplicates_match_brute_force_with_a_crowded_group(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_rows_with_ids_equal_a_plain_join(spark):
+    rows = spark.range(-3000, 3000).select("id", F.col("id").cast("string").alias("line"))
+    rows = rows.union(rows.where("id < 0")).union(spark.sql("SELECT CAST(NULL AS LONG), 'none'"))
+    ids = spark.range(-2999, 2999, 7).union(spark.sql("SELECT CAST(NULL AS LONG)"))
+    found = with_ids(rows, ids)
+    assert found.columns == rows.columns
+    assert sorted(found.collect()) == sorted(rows.join(ids, "id", "left_semi").collect())
+    assert with_ids(rows, ids.limit(0)).count() == 0
+
+
 def test_near_duplicates_of_nothing_null_and_repeated_ids(spark):
     assert near_duplicates(documents(spark, []).limit(0)).count() == 0
     text = " ".join(f"a{i}" for i in range(30))
