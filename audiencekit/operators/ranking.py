@@ -35,7 +35,7 @@ def sort_key(col: Column | str, descending: bool = False, nulls_largest: bool =
     return c.asc_nulls_last() if nulls_largest else c.asc_nulls_first()
 
 
-def _sorted_copy(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _sorted_copy(df: DataFrame, order: Sequence[Column], staging: str | None = None) -> DataFrame:
     """Write ``df`` sorted by ``order`` to the shared folder and read it back
     with each row's place: the file's position in the sort and the row's
     index inside its file.
@@ -46,7 +46,7 @@ def _sorted_copy(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     the order for every later pass, even when executors are lost.
     """
     spark = df.sparkSession
-    path = f"{shared_root(spark)}/audiencekit/sorted-{uuid.uuid4().hex}"
+    path = f"{staging or shared_root(spark) + '/audiencekit'}/sorted-{uuid.uuid4().hex}"
     df.orderBy(*order).write.parquet(path)
     name = F.col("_metadata.file_name")
     return spark.read.parquet(path).select(
@@ -101,7 +101,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_nu
 
 def global_prefix(df: DataFrame, order: Sequence[Column], weight: str,
                   before_out: str = "weight_before", index_out: str = "index",
-                  total_out: str | None = None) -> DataFrame:
+                  total_out: str | None = None, staging: str | None = None) -> DataFrame:
     """Running totals over the whole table in ``order``.
 
     Adds ``before_out``, the sum of ``weight`` over all earlier rows,
@@ -112,7 +112,7 @@ def global_prefix(df: DataFrame, order: Sequence[Column], weight: str,
     file.
     """
     cols = df.columns
-    located = _sorted_copy(df, order)
+    located = _sorted_copy(df, order, staging)
     inside = Window.partitionBy("__part", "__file").orderBy("__row").rowsBetween(Window.unboundedPreceding, -1)
     local = located.select("*", F.coalesce(F.sum(weight).over(inside), F.lit(0)).alias("__lw"))
     offsets = _file_offsets(located, weight)
@@ -263,7 +263,7 @@ def exact_percentiles(df: DataFrame, value: str, p: float, descending: bool = Fa
 
 
 def number_by_group(df: DataFrame, keys: Sequence[str], descending: bool = False, out: str = "row_num",
-                    start: int = 1) -> DataFrame:
+                    start: int = 1, staging: str | None = None) -> DataFrame:
     """Consecutive numbers ``start ..`` over the whole table, ordered by
     ``keys`` only: rows of an earlier key tuple always get smaller numbers,
     and the order among rows of one key tuple is open.
@@ -274,10 +274,13 @@ def number_by_group(df: DataFrame, keys: Sequence[str], descending: bool = False
     sum over that small table, and each row's number is its run's offset plus
     its index inside the run. A key holding a third of the table is split
     over as many runs as there are files.
+
+    The result reads the copies written on the way. A caller that stores it
+    may name a folder of its own as ``staging`` and delete that afterwards.
     """
     spark = df.sparkSession
     cols = df.columns
-    path = f"{shared_root(spark)}/audiencekit/runs-{uuid.uuid4().hex}"
+    path = f"{staging or shared_root(spark) + '/audiencekit'}/runs-{uuid.uuid4().hex}"
     df.sortWithinPartitions(*[sort_key(k, descending) for k in keys]).write.parquet(path)
     name = F.col("_metadata.file_name")
     staged = spark.read.parquet(path).select(
@@ -289,7 +292,7 @@ def number_by_group(df: DataFrame, keys: Sequence[str], descending: bool = False
     runs = staged.groupBy(F.col("__part").alias("__p"), F.col("__file").alias("__f"), *keys).agg(
         F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
     order = [*[sort_key(k, descending) for k in keys], F.col("__p"), F.col("__f")]
-    placed = global_prefix(runs, order, "__n", before_out="__before", index_out="__run")
+    placed = global_prefix(runs, order, "__n", before_out="__before", index_out="__run", staging=staging)
     placed = placed.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
                            "__p", "__f", "__first", "__before")
     cond = (staged["__part"] == placed["__p"]) & (staged["__file"] == placed["__f"])
