@@ -77,8 +77,9 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     estimate of the generalised Jaccard similarity; 1 for two documents without
     words, 0 if only one has none."""
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    part = lambda x, i: F.substring(x, i * DIGITS + 1, DIGITS)
+    part = lambda x, i: F.substring(x.cast("binary"), i * DIGITS + 1, DIGITS)  # bytes are found without counting characters
+    empty = F.lit(EMPTY).cast("binary")
     places = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
-    agreed = F.size(F.filter(places, lambda i: (part(a, i) == part(b, i)) & (part(a, i) != EMPTY)))
-    filled = F.size(F.filter(places, lambda i: (part(a, i) != EMPTY) | (part(b, i) != EMPTY)))
+    agreed = F.size(F.filter(places, lambda i: (part(a, i) == part(b, i)) & (part(a, i) != empty)))
+    filled = F.size(F.filter(places, lambda i: (part(a, i) != empty) | (part(b, i) != empty)))
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(agreed / filled)
