@@ -3,7 +3,7 @@
 Documents are sets of distinct word shingles. One hash function orders all
 shingles, and a document retains the smallest ``SKETCH`` of its set. Inverted
 lists are keyed by runs of three successive retained values: two sets that share
-85% of their union also share such a run but for less than one pair in a million,
+80% of their union also share such a run but for less than one pair in a million,
 while documents that merely quote the same passage rarely do.
 
 - Members of a short list are paired. The union of the two sketches estimates
@@ -33,15 +33,17 @@ from audiencekit.llm.storage import stored
 from audiencekit.llm.words import mix, shingle_sets, slices
 
 SHINGLE_WORDS = 5
-SKETCH = 32
+SKETCH = 40
 RUN = 3
 SHORT_LIST = 32
-#: Sketches this far below the threshold (four standard errors) end a pair.
-SLACK = 0.25
+#: Sketches this far below the threshold end a pair: over six standard errors, so
+#: less than one similar pair in ten million ends here.
+SLACK = 0.4
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
-    return values.view(np.int64)
+    """The upper 63 bits, which sort as signed numbers in the same order."""
+    return (values >> np.uint64(1)).view(np.int64)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:

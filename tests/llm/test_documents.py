@@ -64,6 +64,15 @@ def test_near_duplicates_match_brute_force_with_a_crowded_group(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_texts_with_words_added_are_near_duplicates_at_every_length(spark):
+    rng, texts = random.Random(5), []
+    for i in range(400):
+        longer = words(rng, 48 + i % 31)
+        texts += [" ".join(longer), " ".join(longer[: 4 + -(-85 * (len(longer) - 4) // 100)])]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert [found[i + 1] for i in range(len(texts))] == components(texts)
+
+
 def test_rows_with_ids_equal_a_plain_join(spark):
     rows = spark.range(-3000, 3000).select("id", F.col("id").cast("string").alias("line"))
     rows = rows.union(rows.where("id < 0")).union(spark.sql("SELECT CAST(NULL AS LONG), 'none'"))
