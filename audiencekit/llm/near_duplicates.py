@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.llm.components import connected_components
@@ -85,17 +85,26 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
-def _run_lists(classes: DataFrame) -> DataFrame:
-    """``(key, id, n)``: every run of retained values of each class. Sets under
-    six shingles are skipped, since only equal ones among them are similar."""
+def _run_lists(classes: DataFrame, percent: int) -> DataFrame:
+    """``(key, id, n)``: every run of retained values of each class.
+
+    Similar sets that differ share a run, unless one is four of the other's five
+    shingles, which is a similarity of 80%. For that threshold such sets are also
+    keyed by all four shingles. Smaller sets are similar only if equal."""
     runs = F.expr(
         f"transform(sequence(1, size(sketch) - {RUN - 1}), "
         f"i -> xxhash64({', '.join(f'sketch[i + {j - 1}]' for j in range(RUN))}))"
     )
-    return classes.where("n_shingles >= 6").select(
-        F.explode(runs).alias("key"), "id", F.col("n_shingles").alias("n")
+    fours = F.when(F.col("n_shingles") == 4, F.array(F.xxhash64("sketch"))).otherwise(
+        F.transform("sketch", lambda left_out: F.xxhash64(F.array_remove("sketch", left_out)))
     )
 
+    def listed(sets: DataFrame, keys: Column) -> DataFrame:
+        return sets.select(F.explode(keys).alias("key"), "id", F.col("n_shingles").alias("n"))
+
+    lists = listed(classes.where("n_shingles >= 5"), runs)
+    return lists.union(listed(classes.where("n_shingles IN (4, 5)"), fours)) if percent <= 80 else lists
+
 
 def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose union sketch leaves the threshold possible: of the smallest
@@ -195,7 +204,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = filled.groupBy("set_key", "n_shingles").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     classes = stored(classes.select("id", "set_key", "n_shingles", "sketch"), "classes")
 
-    lists = stored(_run_lists(classes), "lists")
+    lists = stored(_run_lists(classes, percent), "lists")
     sizes = lists.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = stored(lists.join(sizes, "key"), "shared")
     short = shared.where(f"members <= {SHORT_LIST}")

@@ -73,6 +73,20 @@ def test_texts_with_words_added_are_near_duplicates_at_every_length(spark):
     assert [found[i + 1] for i in range(len(texts))] == components(texts)
 
 
+def test_near_duplicates_at_80_percent_include_the_shortest_texts(spark):
+    rng, texts = random.Random(6), []
+    for i in range(200):
+        longer = words(rng, 7 + i % 40)
+        cut = -(-80 * (len(longer) - 4) // 100)
+        texts += [" ".join(longer), " ".join(longer[: 4 + cut]), " ".join(longer[-3 - cut :])]
+    popular = words(rng, 8)  # a crowded list of texts that add one word to the same eight
+    texts += [" ".join([*popular, f"new{i}"]) for i in range(50)] + [" ".join(popular)]
+    docs = documents(spark, texts)
+    for percent in (80, 83):
+        found = {r.doc_id: r.component_id for r in near_duplicates(docs, percent=percent).collect()}
+        assert [found[i + 1] for i in range(len(texts))] == components(texts, percent)
+
+
 def test_rows_with_ids_equal_a_plain_join(spark):
     rows = spark.range(-3000, 3000).select("id", F.col("id").cast("string").alias("line"))
     rows = rows.union(rows.where("id < 0")).union(spark.sql("SELECT CAST(NULL AS LONG), 'none'"))

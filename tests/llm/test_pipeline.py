@@ -17,3 +17,10 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch):
     for name, stage in corpus_pipeline.STAGES[3:]:
         docs = stage(spark, docs, scratch)
     assert {r.doc_id for r in docs.collect()} <= {1, 3, 5}
+
+
+def test_documents_alike_by_four_fifths_are_reduced_to_one(spark, scratch):
+    words = [f"word{i}" for i in range(54)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:45])), (3, " ".join(words[:20]))]  # 41 and 16 of 50 shingles
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()) == [1, 3]
