@@ -24,6 +24,7 @@ SENTENCE_END = r"[.!?\n]+"
 BUCKETS = 1 << 18
 BEGINNINGS = (3, 4, 5, 6)
 THRESHOLD = 0.7
+LIKELY = 0.5
 START_BIAS = -8.0
 MIN_DOCUMENTS = 3
 MIN_PRECISION = 0.85
@@ -79,13 +80,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
     def text_scores(self, s: Sentences, n: int) -> np.ndarray:
-        """Noisy-or of the sentence scores; a text without words scores as one
+        """Noisy-or of the sentences that are ``LIKELY`` toxic, or the worst
+        sentence's score if that is higher. Faint suspicions do not add up, so a
+        clean text stays clean at any length. A text without words scores as one
         sentence without words."""
-        clean = np.log1p(-np.minimum(self.sentence_scores(s), 1 - 1e-12))
-        total = np.bincount(s.text, weights=clean, minlength=n)
-        empty = np.bincount(s.text, minlength=n) == 0
-        total[empty] = -np.log1p(np.exp(self.bias))
-        return -np.expm1(total)
+        each = np.minimum(self.sentence_scores(s), 1 - 1e-12)
+        worst = np.full(n, 1 / (1 + np.exp(-self.bias)))
+        np.maximum.at(worst, s.text, each)
+        clean = np.bincount(s.text, weights=np.log1p(-np.where(each >= LIKELY, each, 0)), minlength=n)
+        return np.maximum(worst, -np.expm1(clean))
 
 
 def telling_features(s: Sentences, toxic: np.ndarray) -> np.ndarray:

@@ -147,6 +147,17 @@ def test_toxicity_learns_from_document_labels_and_finds_the_sentence(spark):
     assert toxicity.keep_clean(docs, labels).columns == docs.columns
 
 
+def test_a_clean_text_of_any_length_is_not_toxic():
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
+    sentences = [" ".join(rng.choices(vocabulary, k=8)) for _ in range(100_000)]
+    texts = [". ".join(sentences[6 * i : 6 * i + 6]) + " zounds" * (i % 4 == 0) for i in range(400)]  # a stand-in for an insult, made up for the test
+    model = toxicity.fit(pa.array(texts), np.array([int(i % 4 == 0) for i in range(400)]))
+    clean = ". ".join(sentences)
+    scores = model.text_scores(toxicity.read_sentences(pa.array([clean, clean + " zounds"])), 2)
+    assert scores[0] < toxicity.THRESHOLD <= scores[1]
+
+
 def test_packing_places_every_token_once_and_fills_sequences(spark):
     rng = random.Random(3)
     docs = documents(spark, [None, "", *(" ".join(words(rng, rng.randrange(1, 900))) for _ in range(60)), "same", "same"])
