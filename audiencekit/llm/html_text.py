@@ -56,6 +56,7 @@ MIN_PAGES = 5
 MIN_SHARE = 0.3
 SAME_SHARE = 0.9
 LINK_SHARE = 0.8
+HIDDEN_SHARE = 0.9
 
 
 @dataclass
@@ -121,11 +122,59 @@ def read_blocks(html: str) -> tuple[list[Block], Counter]:
     return blocks, regions
 
 
-def named_boilerplate(region: str) -> bool:
-    return any(
-        step[0] in BOILERPLATE_ELEMENTS or not BOILERPLATE_NAMES.isdisjoint(step[1:])
-        for step in (part.split(".") for part in region.split("/")[1:])
-    )
+def around(region: str) -> list[str]:
+    """The region and those that enclose it, outermost first."""
+    steps = region.split("/")
+    return ["/".join(steps[: i + 1]) for i in range(1, len(steps))]
+
+
+def element(region: str) -> str:
+    return region.rpartition("/")[2].partition(".")[0]
+
+
+def named(region: str) -> bool:
+    """Whether the region's own names mark it as boilerplate. Those of the page, of
+    its main part and of an article tell of their content (``has-sidebar``), but an
+    article within another is a comment on it."""
+    outer, _, step = region.rpartition("/")
+    kind, *names = step.split(".")
+    if kind in {"html", "body", "main"} or kind == "article" and "/article" not in outer:
+        return False
+    return not BOILERPLATE_NAMES.isdisjoint(names)
+
+
+def named_boilerplate(blocks: list[Block]) -> set[str]:
+    """The regions of a page's blocks that lie in boilerplate by element or name.
+
+    Names do not count on a region around the page's text: around its main part,
+    around an article that is longer than all text outside such regions, and, while
+    nearly all text would be dropped, on the outermost region with most of it."""
+    chars: Counter = Counter()
+    for block in blocks:
+        chars[block.region] += len(block.text)
+    paths = {region: around(region) for region in chars}
+    dropped = {r for r, path in paths.items() if any(element(p) in BOILERPLATE_ELEMENTS for p in path)}
+    inside: Counter = Counter()
+    for region in chars.keys() - dropped:
+        for p in paths[region]:
+            inside[p] += chars[region]
+    marked = {p for p in inside if named(p)}
+    total = sum(chars[r] for r in chars.keys() - dropped)
+
+    def hidden() -> set[str]:
+        return {r for r in chars.keys() - dropped if not marked.isdisjoint(paths[r])}
+
+    plain = total - sum(chars[r] for r in hidden())
+    for p in inside:
+        kind, *names = p.rpartition("/")[2].split(".")
+        if kind == "main" or kind == "article" and BOILERPLATE_NAMES.isdisjoint(names) and inside[p] > plain:
+            marked -= set(around(p))
+    while sum(chars[r] for r in hidden()) > HIDDEN_SHARE * total:
+        wrappers = [p for p in marked if 2 * inside[p] > total]
+        if not wrappers:
+            break
+        marked.remove(min(wrappers, key=lambda p: (p.count("/"), p)))
+    return dropped | hidden()
 
 
 REGIONS = "host string, region string, page long, opened int, chars long, links long, words long"
@@ -201,13 +250,10 @@ def slot(region: str, template: set[str]) -> str:
 
 def main_text(html: str | None, template: set[str], boilerplate: set[str]) -> str:
     """The blocks of a page outside boilerplate, one a line."""
-    kept, verdicts = [], {}
-    for block in read_blocks(html or "")[0]:
-        if block.region not in verdicts:
-            verdicts[block.region] = named_boilerplate(block.region) or slot(block.region, template) in boilerplate
-        if not verdicts[block.region]:
-            kept.append(block.text)
-    return "\n".join(kept)
+    blocks = read_blocks(html or "")[0]
+    dropped = named_boilerplate(blocks)
+    dropped |= {r for r in {b.region for b in blocks} - dropped if slot(r, template) in boilerplate}
+    return "\n".join(b.text for b in blocks if b.region not in dropped)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -19,6 +19,20 @@ def test_template_leaves_only_the_article(spark):
     assert found == [(0, text(0)), *((i, text(i)) for i in range(8)), (100, ""), (101, ""), (102, "cut off <tag")]
 
 
+def test_names_around_the_text_do_not_drop_it():
+    # page layouts made up for the test
+    rest = '<div class="comments"><article class="comment">well said</article></div><div class="sidebar">more</div>'
+    text = "<p>The text of the page, longer than what is around it.</p>"
+    for page in (
+        f'<html class="no-ads"><body class="has-sidebar"><div>{text}</div>{rest}</body></html>',
+        f'<body><div class="content no-comments"><article class="comment-open">{text}</article>{rest}</div></body>',
+        f'<body><div class="no-sidebar"><main class="search">{text}</main></div>{rest}</body>',
+        f'<body><div class="content no-comments">{text}{rest}</div></body>',
+        f'<body><article class="post">{text}<article class="comment">{"me too " * 50}</article></article>{rest}</body>',
+    ):
+        assert html_text.main_text(page, set(), set()) == text[3:-4]
+
+
 def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = ["http://A.Example.net/en/1?q", "http://example.net/de", "http://notexample.net/en/", "http://lucky-casino.example.org/x",
