@@ -16,6 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -181,17 +182,20 @@ REGIONS = "host string, region string, page long, opened int, chars long, links
 
 
 def page_regions(pages: DataFrame) -> DataFrame:
-    """A row for each page and region: how often it opens, and its own text's
-    length, link share and hash."""
+    """A row for each distinct page of a host and region: how often it opens, and
+    its own text's length, link share and hash. Pages with equal regions and texts
+    are one, so that a page's copies do not pass for a template."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
+            for host, html in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
                 blocks, regions = read_blocks(html or "")
                 texts = defaultdict(list)
                 for block in blocks:
                     texts[block.region].append(block)
+                content = repr((blocks, regions)).encode(errors="surrogatepass")
+                page = int.from_bytes(blake2b(content, digest_size=8).digest(), signed=True)
                 for region, opened in regions.items():
                     own = texts[region]
                     chars = sum(len(b.text) for b in own)
@@ -204,13 +208,14 @@ def page_regions(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*arrays, words], ["host", "region", "page", "opened", "chars", "links", "words"])
 
     found = pages.mapInArrow(run, REGIONS.replace("words long", "words string"))
-    return found.withColumn("words", F.xxhash64("words"))
+    return found.withColumn("words", F.xxhash64("words")).distinct()
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, boilerplate, template)`` of ``pages(host, page, html)``: the
+    """``(host, boilerplate, template)`` of ``pages(host, html)``: the
     regions of each host's template, and those of them that are boilerplate by
-    what they hold. Hosts with fewer than ``MIN_PAGES`` pages have none.
+    what they hold. Hosts with fewer than ``MIN_PAGES`` distinct
+    pages have none.
 
     An occurrence vector is kept as its sum weighted by page hashes, so regions of
     a class meet without their pages being listed, and a host of any size costs
@@ -223,7 +228,7 @@ def templates(pages: DataFrame) -> DataFrame:
     )
     alike = rows.where("chars > 0").groupBy("host", "region", "words").count()
     alike = alike.groupBy("host", "region").agg(F.max("count").alias("alike"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages")).where(f"host_pages >= {MIN_PAGES}")
+    sizes = rows.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("host_pages")).where(f"host_pages >= {MIN_PAGES}")
     regions = regions.join(alike, ["host", "region"], "left").join(sizes, "host")
     # a class is valid if it is common enough; its regions nest if their parents are in the template
     classes = regions.where(F.col("pages") >= MIN_SHARE * F.col("host_pages")).groupBy("host", "pages", "vector")
@@ -264,8 +269,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     returned each; other columns are ignored.
     """
     rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    keyed = rows.select("host", F.xxhash64("page_id", "url").alias("page"), "html")
-    found = stored(templates(keyed), "templates")
+    found = stored(templates(rows.select("host", "html")), "templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,6 +19,15 @@ def test_template_leaves_only_the_article(spark):
     assert found == [(0, text(0)), *((i, text(i)) for i in range(8)), (100, ""), (101, ""), (102, "cut off <tag")]
 
 
+def test_copies_of_one_page_keep_their_text(spark):
+    rows = [(i, f"http://h.example.org/{i}", PAGE.format(n=max(i, 60))) for i in range(66)]
+    rows += [(100 + i, f"http://copies.example.org/{i}", PAGE.format(n=7)) for i in range(20)]
+    found = html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert all(texts[i] == f"Head {n}\nA & B {n}\ntwo lines\nend {n}" for i in range(66) for n in [max(i, 60)])
+    assert all("Head 7\nA & B 7\ntwo lines\nend 7" in texts[100 + i] for i in range(20))
+
+
 def test_names_around_the_text_do_not_drop_it():
     # page layouts made up for the test
     rest = '<div class="comments"><article class="comment">well said</article></div><div class="sidebar">more</div>'
