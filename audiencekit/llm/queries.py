@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.llm import near_duplicates as duplicates
-from audiencekit.llm import html_text, mixing, packing, quality_rules, token_records, toxicity, url_filter
+from audiencekit.llm import collocations, html_text, mixing, packing, quality_rules, quality_trees, token_records, toxicity, url_filter
 from audiencekit.session import new_store
 from audiencekit.sources.tables import read_table
 
@@ -71,3 +71,19 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, without menus, adverts and other boilerplate."""
     pages = html_text.extracted(read_table(spark, tables_dir, "pages"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is good. A fifth of the IDs is held out of training,
+    so their labels can measure the scores."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_trees.train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return quality_trees.with_quality(docs.select("doc_id", "text"), model, column="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality_trees.THRESHOLD).cast("int").alias("predicted")
+    )
