@@ -59,7 +59,7 @@ class Tokens:
 
 
 def read_tokens(batch: pa.RecordBatch) -> Tokens:
-    text = pc.ascii_lower(pc.fill_null(batch.column("text"), "").cast(pa.large_string()))
+    text = pc.ascii_lower(pc.fill_null(batch.column("text"), "")).cast(pa.large_string())
     words = split_words(pc.replace_substring_regex(text, PIECE_END, " . "))  # a full stop is in no word
     ends = pc.equal(words.dictionary, ".").to_numpy(zero_copy_only=False)
     is_end = ends[words.codes] if len(ends) else np.empty(0, bool)

@@ -115,3 +115,10 @@ def test_trie_equals_brute_force_in_any_number_of_shards(spark):
         assert sorted(map(tuple, found.collect()), key=str) == expected
     assert sorted(map(tuple, conversation_trie.prefix_trie(conversations).collect()), key=str) == trie(turns, range(150))
     assert conversation_trie.prefix_trie(conversations.limit(0)).count() == 0
+
+
+def test_a_slice_of_a_batch_reads_as_the_whole():
+    texts = [f"Ö{i} É. Ünten, zu" for i in range(50)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(["de"] * 50)], ["text", "lang"])
+    tokens = collocations.read_tokens(batch.slice(20, 5))
+    assert tokens.dictionary.take(pa.array(tokens.codes)).to_pylist()[:3] == ["Ö20", "É", "Ünten"]
