@@ -28,7 +28,7 @@ MIN_COUNT = 10
 INSIDE_PERCENT = 50
 TOP = 2000
 #: Phrases in one summary's partition, and bits of the filters that are shared with all tasks (16 MB).
-PARTITION_PHRASES = 20_000_000
+PARTITION_PHRASES = 10_000_000
 BITS = 1 << 27
 LINE = 1 << 15
 HOT_SHARE = 1000
@@ -46,15 +46,12 @@ class Tokens:
     dictionary: pa.Array
     langs: pa.Array
 
-    def phrases(self, width: int, words: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Places where a phrase of ``width`` words begins, and its hash. If a filter of ``words`` is
-        given, those with another word are left out."""
+    def phrases(self, width: int, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places where a phrase of ``width`` words begins, and its hash. Both its parts
+        of one word less must be in the filter ``within``."""
         inside = self.piece[width - 1 :] == self.piece[: len(self.piece) - width + 1]
-        if words is not None:
-            known = marked(words, self.hashes)
-            for i in range(width):
-                inside = inside & known[i : len(known) - width + 1 + i]
-        at = np.flatnonzero(inside)
+        known = marked(within, hash_windows(self.hashes, width - 1) if width > 2 else self.hashes)
+        at = np.flatnonzero(inside & known[:-1] & known[1:])
         return at, hash_windows(self.hashes, width)[at]
 
 
@@ -130,64 +127,68 @@ class Summary:
         return self.hashes[self.counts + self.taken >= min_count]
 
 
-def frequent_hashes(docs: DataFrame, words: np.ndarray, parts: int, min_count: int) -> DataFrame:
-    """``hash`` of phrases of two and three words that survive in their summary."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def frequent_hashes(docs: DataFrame, width: int, within: np.ndarray, parts: int, min_count: int) -> DataFrame:
+    """``hash`` of phrases of ``width`` words that survive in their partition's summary.
+
+    A task counts the phrases of a few megabytes of text and sends each of the ``parts``
+    its hashes and counts as one row. The occurrences of a part come first, as they set its capacity.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(within)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mass = np.zeros(parts, np.int64)
         for batch in slices(batches):
-            t = read_tokens(batch)
-            hashes, uses = np.unique(np.concatenate([t.phrases(w, shared.value)[1] for w in (2, 3)]), return_counts=True)
-            part = (hashes >> np.uint64(32)) % np.uint64(parts)
-            mass += np.bincount(part.astype(np.int64), uses, parts).astype(np.int64)
-            yield rows(part.astype(np.int64), pa.array(hashes.view(np.int64)), uses)
+            hashes, uses = np.unique(read_tokens(batch).phrases(width, shared.value)[1], return_counts=True)
+            part = ((hashes >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)  # ascends with the hash
+            mass += np.bincount(part, uses, parts).astype(np.int64)
+            bounds = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+            yield rows(part[bounds[:-1]], None, packed(hashes, bounds), packed(uses.astype(np.uint32), bounds))
         part = np.flatnonzero(mass)
-        yield rows(part, pa.nulls(len(part), pa.int64()), mass[part])
+        yield rows(part, mass[part], *[pa.nulls(len(part), pa.binary())] * 2)
+
+    def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
-    def rows(part: np.ndarray, hashes: pa.Array, uses: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(part), hashes, pa.array(uses)], ["part", "hash", "uses"])
+    def rows(part: np.ndarray, mass: np.ndarray | None, hashes: pa.Array, uses: pa.Array) -> pa.RecordBatch:
+        sizes = pa.nulls(len(part), pa.int64()) if mass is None else pa.array(mass)
+        return pa.RecordBatch.from_arrays([pa.array(part), sizes, hashes, uses], ["part", "mass", "hashes", "uses"])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, mass, summary = None, 0, None
+        now, total, summary = None, 0, None
         for batch in batches:
-            parts_here = batch.column("part").to_numpy()
-            bounds = np.flatnonzero(np.diff(parts_here, prepend=-1, append=-1))
-            for start, end in zip(bounds, bounds[1:]):
-                rows = batch.slice(start, end - start)
-                if parts_here[start] != part:
+            for part, mass, hashes, uses in zip(*(batch.column(c) for c in ("part", "mass", "hashes", "uses"))):
+                if part.as_py() != now:
                     if summary:
                         yield survivors(summary)
-                    part, mass, summary = parts_here[start], 0, None
-                sizes = rows.column("hash").null_count  # a part's occurrences come before its phrases
-                uses = rows.column("uses").to_numpy()
-                mass += int(uses[:sizes].sum())
-                if sizes < len(rows):
-                    summary = summary or Summary(mass // min_count + 1)
-                    summary.add(rows.column("hash").slice(sizes).to_numpy(), uses[sizes:])
+                    now, total, summary = part.as_py(), 0, None
+                if mass.is_valid:
+                    total += mass.as_py()
+                else:
+                    summary = summary or Summary(total // min_count + 1)
+                    summary.add(np.frombuffer(hashes.as_buffer(), np.int64), np.frombuffer(uses.as_buffer(), np.uint32))
         if summary:
             yield survivors(summary)
 
     def survivors(summary: Summary) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(summary.reaching(min_count))], ["hash"])
 
-    found = docs.mapInArrow(count, "part long, hash long, uses long").repartition("part")
-    return found.sortWithinPartitions("part", F.col("hash").isNotNull()).mapInArrow(summarise, "hash long")
+    found = docs.mapInArrow(count, "part long, mass long, hashes binary, uses binary").repartition("part")
+    return found.sortWithinPartitions("part", F.col("mass").isNull()).mapInArrow(summarise, "hash long")
 
 
-def exact_counts(docs: DataFrame, words: np.ndarray, hashes: np.ndarray, min_count: int) -> DataFrame:
-    """``(lang, phrase, parts, uses)`` of phrases that occur ``min_count`` times, counted by their words.
-    ``parts`` are the phrase's words."""
-    context = docs.sparkSession.sparkContext
-    known, kept = context.broadcast(words), context.broadcast(hashes)
+def exact_counts(docs: DataFrame, filters: list[np.ndarray], min_count: int) -> DataFrame:
+    """``(lang, phrase, uses)`` of phrases that occur ``min_count`` times, counted by their words.
+    ``filters`` hold the frequent words, pairs and triples."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             t = read_tokens(batch)
             size = len(t.dictionary) + 1
             for width in (2, 3):
-                at, hashed = t.phrases(width, known.value)
-                at = at[marked(kept.value, hashed)]
+                at, hashed = t.phrases(width, shared.value[width - 2])
+                at = at[marked(shared.value[width - 1], hashed)]
                 _, term = np.unique(t.lang[at].astype(np.int64) * size + t.codes[at], return_inverse=True)
                 for i in range(1, width):
                     _, first, term, uses = np.unique(term * size + t.codes[at + i], return_index=True, return_inverse=True, return_counts=True)
@@ -226,9 +227,10 @@ def collocations(docs: DataFrame, top: int = TOP, min_count: int = MIN_COUNT, in
     words = stored(word_counts(docs), "words")
     sizes = words.groupBy("lang").agg(F.sum("uses").alias("n"))
     total = words.agg(F.sum("uses")).first()[0] or 0
-    known = bit_filter(words.where(F.col("uses") >= min_count))
-    hashes = bit_filter(frequent_hashes(docs, known, -(-2 * total // PARTITION_PHRASES) or 1, min_count))
-    phrases = stored(exact_counts(docs, known, hashes, min_count), "phrases")
+    filters = [bit_filter(words.where(F.col("uses") >= min_count))]
+    for width in (2, 3):
+        filters.append(bit_filter(frequent_hashes(docs, width, filters[-1], -(-total // PARTITION_PHRASES) or 1, min_count)))
+    phrases = stored(exact_counts(docs, filters, min_count), "phrases")
 
     counts = phrases.union(words.where(F.col("uses") >= min_count).select("lang", "phrase", "uses"))
     hot = counts.where(F.col("uses") * HOT_SHARE >= total)  # 3,000 at most, as each is that share of all occurrences
