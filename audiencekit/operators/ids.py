@@ -23,8 +23,9 @@ def assign_ids(df: DataFrame, order: Sequence[Column], base: int = 0, out: str =
 
 
 def read_id_table(spark, path: str) -> DataFrame:
-    """Rows of an ID table written by :func:`append_with_ids`."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+    """Rows of an ID table written by :func:`append_with_ids`: those of its published batches."""
+    batches = [f"{path}/{name}" for name in fs.list_dirs(spark, path) if name.startswith("batch-")]
+    return spark.read.parquet(*batches)
 
 
 def finish_appends(spark, path: str) -> None:
@@ -50,7 +51,7 @@ def append_with_ids(df: DataFrame, path: str, order: Sequence[Column], id_col: s
     """
     spark = df.sparkSession
     finish_appends(spark, path)
-    if fs.list_files(spark, path):
+    if any(name.startswith("batch-") for name in fs.list_dirs(spark, path)):  # not what a stopped append left
         current = read_id_table(spark, path).agg(F.max(id_col)).first()[0] or 0
     else:
         current = 0

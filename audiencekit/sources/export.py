@@ -31,15 +31,21 @@ def csv_line_bytes(df: DataFrame, delimiter: str = ",", null_text: str = "") ->
 
 
 def plain_numbers(df: DataFrame) -> DataFrame:
-    """``df`` with floating-point columns as text without exponents (``0.0005``,
-    not ``5.0E-4``) wherever that text reads back to the same value."""
+    """``df`` with floating-point columns as text without exponents (``0.0005``, not
+    ``5.0E-4``). The digits are those of Spark's own text, which reads back to the same
+    value; the exponent only moves the point among them."""
 
     def plain(name: str):
         text = F.col(name).cast("string")
-        digits = F.rtrim(text.try_cast("decimal(38,20)").cast("string"), F.lit("0"))
-        digits = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
-        exact = text.contains("E") & (digits.try_cast("double") == F.col(name))
-        return F.when(exact, digits).otherwise(text).alias(name)
+        sign = F.when(text.startswith("-"), "-").otherwise("")
+        whole, part = F.regexp_extract(text, r"^-?(\d+)\.(\d+)E", 1), F.regexp_extract(text, r"^-?(\d+)\.(\d+)E", 2)
+        shift = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+        small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -shift - 1), whole, F.regexp_replace(part, "^0$", ""))
+        large = F.concat(sign, whole, F.rpad(part, F.greatest(shift, F.length(part)), F.lit("0")))
+        # a number with an exponent has one digit before the point, and more places than digits if large
+        cut = F.length(sign) + 1 + shift
+        large = F.concat(F.substr(large, F.lit(1), cut), F.lit("."), F.rpad(F.substr(large, cut + 1), F.greatest(F.length(large) - cut, F.lit(1)), F.lit("0")))
+        return F.when(shift < 0, small).when(shift >= 0, large).otherwise(text).alias(name)
 
     return df.select(*[plain(c) if t in ("double", "float") else F.col(c) for c, t in df.dtypes])
 

@@ -7,19 +7,58 @@ it back is how a job freezes a result (IDs, loads) for its later stages.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from audiencekit.session import shared_root
+from audiencekit.sources import fs
+
+#: Names the version of a stored table that counts.
+CURRENT = "_current"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """Where the stored table ``name`` lies under the shared root, the same in every run."""
+    return f"{shared_root(spark)}/audiencekit/tables/{name}"
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the stored table at ``path``, replacing any earlier
-    version, and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as a new version of the stored table at ``path``, switch the
+    table to it in one step and return the stored rows.
+
+    Until the switch the table is the earlier version, so a run that fails leaves it as it
+    was, and ``df`` may read that version itself. Superseded versions stay for those who
+    still read them; removing them is left to the owner of the folder.
+    """
+    spark = df.sparkSession
+    version = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{version}")
+    fs.create_exclusive(spark, f"{path}/_next-{version}", version)
+    fs.replace_file(spark, f"{path}/_next-{version}", f"{path}/{CURRENT}")
+    return spark.read.schema(df.schema).parquet(f"{path}/{version}")
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The present version of a table written by :func:`replace_table`; None if there is none."""
+    if not fs.exists(spark, f"{path}/{CURRENT}"):
+        return None
+    return spark.read.parquet(f"{path}/{fs.read_text(spark, f'{path}/{CURRENT}')}")
+
+
+def bucketed_table(df: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` as the catalog table ``name`` in ``buckets`` sorted by ``key``, in a new
+    version under ``path``. Tables bucketed alike join on the key without a shuffle."""
+    spark = df.sparkSession
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.option("path", f"{path}/version-{uuid.uuid4().hex}").saveAsTable(name, format="parquet")
+    return spark.table(name)
 
 
 def append_table(df: DataFrame, path: str) -> None:

@@ -75,3 +75,10 @@ def test_exported_scf_numbers_are_plain_and_all_read_back(spark, scratch):
     assert sorted(back.collect()) == sorted(rows.collect())
     text = "\n".join(r.value for r in spark.read.text(folder).collect())
     assert "0.0005" in text and "12345678.5" in text and "E" not in text
+
+
+def test_parts_read_back_numbers_of_any_size(spark, scratch):
+    values = [1 / 30000, 0.000012345678901234567, 1e20, 1e-25, -1e-7, 1.5e300, 5e-324, -1.7976931348623157e308, 12345678.9, 0.0, None]
+    df = spark.createDataFrame([(i, i, i, v) for i, v in enumerate(values)], SCF_SCHEMA)
+    found = export_scf_parts(spark, df, os.path.join(scratch, "numbers"))
+    assert [r.pene for r in found.orderBy("seq").collect()] == values

@@ -51,3 +51,12 @@ def test_next_append_finishes_an_interrupted_one(spark, scratch):
     assert fs.create_exclusive(spark, f"{target}/_commits/{1:020d}", staging)
     append_with_ids(spark.createDataFrame([(2, 0.6, 2)], SCHEMA), target, order())
     assert sorted((r.id, r.hh_key) for r in read_id_table(spark, target).collect()) == [(1, 9), (2, 2)]
+
+
+def test_append_works_after_one_that_stopped_while_writing(spark, scratch):
+    target = os.path.join(scratch, "ids")
+    half_written = f"{target}/_staging-stopped/_temporary/0/part-0.snappy.parquet"
+    assert fs.create_exclusive(spark, half_written, "not a whole file")
+    append_with_ids(spark.createDataFrame([(1, 0.5, 1)], SCHEMA), target, order())
+    append_with_ids(spark.createDataFrame([(2, 0.6, 2)], SCHEMA), target, order())
+    assert sorted(r.id for r in read_id_table(spark, target).collect()) == [1, 2]
