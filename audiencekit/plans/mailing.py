@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencekit.functions.scoring import NATIONAL_MODEL
 from audiencekit.operators.components import connected_groups, linked_by
 from audiencekit.operators.dedup import latest_per_key
+from audiencekit.operators.ranking import row_number_within
 from audiencekit.plans.audience import NATIONAL_SCORES_SQL, select_audience
 from audiencekit.sources.tables import read_table
 
@@ -55,6 +58,19 @@ def mail_list(prospects: DataFrame, distances: DataFrame) -> DataFrame:
     return best.select("hh_key", "p.*")
 
 
+def with_control_group(mailing: DataFrame, share: str = "0.1", seed: int = 100) -> DataFrame:
+    """``mailing(hh_key, center, ..)`` with ``campaign_group``: a random ``share`` of each center's households,
+    rounded half up, is ``control`` and the others are ``mail``.
+
+    Households are drawn in the order of a hash of their key and the ``seed``, so a second run draws
+    the same ones. A center of any size is drawn by many tasks.
+    """
+    drawn = row_number_within(mailing, ["center"], [F.xxhash64(F.lit(seed), "hh_key").asc(), F.asc("hh_key")], "__draw")
+    held = mailing.groupBy("center").agg(F.round(F.count("*") * F.lit(Decimal(share))).alias("__held"))
+    group = F.when(F.col("__draw") <= F.col("__held"), "control").otherwise("mail").alias("campaign_group")
+    return drawn.join(held, "center").select(*(drawn[c] for c in mailing.columns), group)
+
+
 def repaired_zip(text: str) -> Column:
     """A ZIP without outer white space and ``-NNNN`` suffix, its lost leading zeros restored."""
     bare = F.regexp_replace(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), r"-[0-9]{4}\z", "")
@@ -71,6 +87,12 @@ def household_mail_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mail_list(read_table(spark, tables_dir, "prospects"), read_table(spark, tables_dir, "zip_distances"))
 
 
+def campaign_control_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mailing list with a random tenth of each center held back, to measure the campaign's effect."""
+    found = household_mail_list(spark, tables_dir).select("hh_key", "individual_key", "center", "national_score")
+    return with_control_group(found)
+
+
 def audience_gained_by_zip_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible pairs of people whose stored ZIP matches no center until it is repaired."""
     prospects, distances = read_table(spark, tables_dir, "prospects"), read_table(spark, tables_dir, "zip_distances")

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from audiencekit.functions.dates import from_epoch_millis
 from audiencekit.functions.scoring import NATIONAL_MODEL, LogisticModel
 from audiencekit.operators.ranking import global_row_number, tile_of
 from audiencekit.plans.audience import NEAREST_CENTER_AUDIENCE_SQL, nearest_center_audience, select_audience
@@ -17,11 +18,12 @@ from audiencekit.sources.tables import read_table
 TERMS = ("G", "I", "F", "R", "V", "D", "C", "M", "P", "S", "T")
 RESPONSE_SCORE = 0.5
 PENALTY = 0.005
-WATCHED_INPUTS = (
-    "gender1", "propensity_to_buy_luxury_truck_full_size", "mt_price_motivated_personal_care_product_users",
-    "mt_monitored_home_security_system_owners", "num_sourc_verify_hh", "mt_likely_cruiser",
-    "mt_online_magazinenewspaper_subscribers", "mt_retired_but_still_working", "mt_active_on_fb",
+TRAINING_INPUTS = (
+    "gender1", "invest_insur_investments_all", "propensity_to_buy_luxury_truck_full_size",
+    "mt_price_motivated_personal_care_product_users", "mt_monitored_home_security_system_owners", "num_sourc_verify_hh",
+    "mt_likely_cruiser", "mt_online_magazinenewspaper_subscribers", "mt_retired_but_still_working", "mt_active_on_fb",
 )
+WATCHED_INPUTS = tuple(c for c in TRAINING_INPUTS if c != "invest_insur_investments_all")  # the numbers among them
 
 
 def fit_logistic(rows: DataFrame, terms: list[str], outcome: str, penalty: float = PENALTY, turns: int = 50) -> tuple[np.ndarray, int]:
@@ -93,6 +95,26 @@ def national_score_gains(spark: SparkSession, tables_dir: str, n_tiles: int = 10
     return tiles.select("tile", "people", "responders", rate.alias("response_rate"), share.alias("cumulative_share")).orderBy("tile")
 
 
+def training_records(prospects: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each household score with the model inputs of its people as their records stood when it was made, so a model
+    trained on them sees nothing of what came later.
+
+    A record counts from its delivery to the person's next one. Scores and records meet by household, so a
+    person who had moved to another household by then is left out.
+    """
+    records = prospects.dropDuplicates(["individual_key", "updated_at"])
+    until = F.lead("updated_at").over(Window.partitionBy("individual_key").orderBy("updated_at"))
+    records = records.select("hh_key", "individual_key", "updated_at", until.alias("until"), *TRAINING_INPUTS)
+    made = scores.where("score IS NOT NULL").distinct().withColumn("made", from_epoch_millis("scored_at_ms"))
+    rows = made.join(records, "hh_key").where("updated_at <= made AND (until IS NULL OR made < until)")
+    return rows.select("hh_key", "scored_at_ms", "individual_key", "score", "updated_at", *TRAINING_INPUTS)
+
+
+def training_records_as_of_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows for a new model, without hindsight."""
+    return training_records(read_table(spark, tables_dir, "prospects"), read_table(spark, tables_dir, "household_scores"))
+
+
 def model_input_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month of delivery and model input: rows, NULLs, range and mean, from one pass over the file."""
     rows = read_table(spark, tables_dir, "prospects").select(F.trunc("updated_at", "month").alias("month"), *WATCHED_INPUTS)
@@ -121,3 +143,13 @@ SELECT CAST(tile AS INTEGER) AS tile, COUNT(*) AS people, CAST(SUM(responds) AS
        SUM(SUM(responds)) OVER (ORDER BY tile) / NULLIF(SUM(SUM(responds)) OVER (), 0) AS cumulative_share
 FROM people GROUP BY tile ORDER BY tile
 """
+
+TRAINING_RECORDS_AS_OF_SCORE_SQL = f"""
+WITH made AS (SELECT DISTINCT *, TIMESTAMP '1970-01-01' + TO_MILLISECONDS(scored_at_ms) AS made_at FROM household_scores WHERE score IS NOT NULL),
+stood AS (
+  SELECT m.hh_key AS scored_hh, scored_at_ms, score, p.* FROM made m JOIN prospects p ON updated_at <= made_at
+  WHERE individual_key IN (SELECT individual_key FROM prospects q WHERE q.hh_key = m.hh_key)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY m.hh_key, scored_at_ms, individual_key ORDER BY updated_at DESC) = 1)
+SELECT hh_key, scored_at_ms, individual_key, score, updated_at, {", ".join(TRAINING_INPUTS)}
+FROM stood WHERE hh_key = scored_hh
+"""

@@ -99,8 +99,13 @@ def create_exclusive(spark: SparkSession, path: str, text: str = "") -> bool:
     return True
 
 
-def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[FileInfo]:
-    """Data files under ``path``, skipping names that start with ``_`` or ``.``."""
+def is_hidden(path: str) -> bool:
+    """Whether Spark's file readers skip the file for its name."""
+    return path.rsplit("/", 1)[-1].startswith(("_", "."))
+
+
+def list_files(spark: SparkSession, path: str, recursive: bool = True, hidden: bool = False) -> list[FileInfo]:
+    """Files under ``path``; those whose names start with ``_`` or ``.`` only if ``hidden``."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -108,8 +113,7 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[F
     out = []
     while it.hasNext():
         st = it.next()
-        name = st.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
+        if not hidden and is_hidden(st.getPath().getName()):
             continue
         out.append(FileInfo(st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
     return out

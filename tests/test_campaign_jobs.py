@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.operators.components import connected_groups
 from audiencekit.plans import mailing, modelling, stored_audience
+from audiencekit.plans.landing import penetration_and_audience
 from audiencekit.sources.tables import replace_table, stored_table
 from tests.oracle import assert_same
 
@@ -26,6 +27,28 @@ def test_job_matches_sql(spark, data_root, scale, job, sql):
     assert assert_same(job(spark, f"{data_root}/{scale}"), f"{data_root}/{scale}", sql) > 0
 
 
+def test_training_records_match_sql(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    assert assert_same(modelling.training_records_as_of_score(spark, tables), tables, modelling.TRAINING_RECORDS_AS_OF_SCORE_SQL) > 0
+
+
+def test_control_group_is_a_tenth_of_each_center(spark):
+    rows = spark.range(1045).selectExpr("id AS hh_key", "IF(id < 1000, 'a', IF(id < 1015, 'b', IF(id < 1019, 'c', 'd'))) AS center")
+    groups = [mailing.with_control_group(df, seed=s) for df, s in [(rows, 1), (rows.repartition(7), 1), (rows, 2)]]
+    held = [{r.hh_key for r in g.where("campaign_group = 'control'").collect()} for g in groups]
+    assert held[0] == held[1] != held[2]
+    sizes = {r.center: r.n for r in groups[0].where("campaign_group = 'control'").groupBy("center").agg(F.count("*").alias("n")).collect()}
+    assert sizes == {"a": 100, "b": 2, "d": 3} and groups[0].count() == 1045
+
+
+def test_penetration_stands_beside_the_audience(spark):
+    loaded = spark.createDataFrame([(1979, 0.5), (1979, None), (1979, 0.1), (-1, 1.0), (100000, 1.0), (None, 1.0), (7, None)], "zip long, pene double")
+    people = spark.createDataFrame([("01979", 1, 1), ("01979", 1, 1), ("01979", 2, 1), ("1979", 3, 3), (None, 4, 4), ("90000", 5, 5)],
+                                   "zip string, individual_key long, hh_key long")
+    found = {tuple(r) for r in penetration_and_audience(loaded, people).collect()}
+    assert found == {("01979", 3, 0.3, 2, 1), ("00007", 1, None, 0, 0), ("90000", 0, None, 1, 1)}
+
+
 def find(root, x):
     while root.setdefault(x, x) != x:
         x = root[x]
