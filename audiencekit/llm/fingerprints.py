@@ -1,15 +1,13 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is its words, weighted by how often they occur. Weights are cut into
-chunks of up to ``CHUNK``, which leaves sums of smaller and of larger weights as
-they are, and every chunk belongs to one of ``SAMPLES`` places by its hash. Two
-gamma variates and a uniform one, hashed from the chunk, turn its weight into a
-score, and the chunk with the smallest score is the place's sample. Two documents
-agree in a place with probability equal to their generalised Jaccard similarity:
-the sum of the smaller weights over the sum of the larger ones.
+A document is its words, weighted by how often they occur. For each place of the fingerprint
+two gamma variates and a uniform one, hashed from the word and the place, turn every word's
+weight into a score; the word with the smallest score, and the level its weight reached, are the
+place's sample. Two documents agree in a place with probability equal to their generalised
+Jaccard similarity: the sum of the smaller weights over the sum of the larger ones.
 
-As each chunk competes for one place, a word costs one draw however long the
-fingerprint is, and all of it runs in Spark's generated code.
+All of it runs in Spark's generated code. Each place is an aggregate of its own, which keeps the
+compiled methods small.
 """
 
 from __future__ import annotations
@@ -17,35 +15,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 128
-CHUNK = 4
+SAMPLES = 64
 DIGITS = 4
 WORD_BREAK = r"[\x20\x09-\x0D]+"
-EMPTY = "." * DIGITS
 
 
-def _fraction(bits: str, start: int, width: int) -> Column:
+def _fraction(bits: Column, start: int, width: int) -> Column:
     """``width`` bits of a hash as a number strictly between 0 and 1."""
     part = F.shiftrightunsigned(bits, start).bitwiseAND(F.lit((1 << width) - 1))
     return (part + F.lit(0.5)) * F.lit(2.0**-width)
 
 
-def _sampled(chunks: DataFrame) -> DataFrame:
-    """``chunks`` (with ``term``, ``chunk``, ``weight``) with ``place`` and
-    ``sample``: the score in the high bits, so that the minimum finds the sample,
-    and the sample's hash in the low ones."""
-    rows = chunks.withColumns({"one": F.xxhash64("term", "chunk", F.lit(1)), "two": F.xxhash64("term", "chunk", F.lit(2))})
-    rows = rows.withColumns({
-        "spread": -F.ln(_fraction("one", 0, 32) * _fraction("one", 32, 32)),
-        "scale": -F.ln(_fraction("two", 0, 21) * _fraction("two", 21, 21)),
-        "shift": _fraction("two", 42, 22),
-    })
-    rows = rows.withColumn("level", F.floor(F.ln("weight") / F.col("spread") + F.col("shift")))
-    score = F.ln("scale") - F.col("spread") * (F.col("level") - F.col("shift") + 1)
+def _sample(place: int) -> Column:
+    """The score of a word (``__term``, with the logarithm of its weight in ``__weight``) at a place in the high bits,
+    so that the minimum finds the sample, and the sample's hash in the low ones."""
+    one, two = F.xxhash64("__term", F.lit(2 * place)), F.xxhash64("__term", F.lit(2 * place + 1))
+    spread = -F.ln(_fraction(one, 0, 32) * _fraction(one, 32, 32))
+    scale = -F.ln(_fraction(two, 0, 21) * _fraction(two, 21, 21))
+    shift = _fraction(two, 42, 22)
+    level = F.floor(F.col("__weight") / spread + shift)
+    score = F.ln(scale) - spread * (level - shift + 1)
     rank = ((score + F.lit(16384.0)) * F.lit(65536.0)).cast("long")
-    identity = F.hash("one", "level").cast("long").bitwiseAND(F.lit((1 << 32) - 1))
-    place = F.pmod(F.hash("two"), F.lit(SAMPLES))
-    return rows.withColumns({"place": place, "sample": F.shiftleft(rank, 32).bitwiseOR(identity)})
+    identity = F.hash(one, level).cast("long").bitwiseAND(F.lit((1 << 32) - 1))
+    return F.shiftleft(rank, 32).bitwiseOR(identity)
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -56,30 +48,20 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     already partitioned by some of the keys nothing is shuffled; otherwise only
     counted words are.
     """
-    words = F.explode_outer(F.split(F.lower(text), WORD_BREAK)).alias("word")
-    terms = texts.select(*keys, words).select(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("term"))
-    counted = terms.groupBy(*keys, "term").agg(F.count("*").alias("uses"))
-    last = F.when(F.col("term").isNull(), 0).otherwise(F.floor((F.col("uses") - 1) / CHUNK)).cast("int")
-    chunks = counted.select(*keys, "term", "uses", F.explode(F.sequence(F.lit(0), last)).alias("chunk"))
-    chunks = chunks.withColumn("weight", F.least(F.col("uses") - F.col("chunk") * CHUNK, F.lit(CHUNK)))
-    least = _sampled(chunks).groupBy(*keys, "place").agg(F.min(F.when(F.col("term").isNotNull(), F.col("sample"))).alias("sample"))
-    found = F.map_from_entries(F.collect_list(F.when(F.col("sample").isNotNull(), F.struct("place", "sample"))))
-    placed = least.groupBy(*keys).agg(found.alias("found"))
-    digits = lambda i: F.coalesce(
-        F.lpad(F.lower(F.hex(F.try_element_at("found", i).bitwiseAND(F.lit((1 << 4 * DIGITS) - 1)))), DIGITS, "0"), F.lit(EMPTY)
-    )
-    joined = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), digits), "")
-    return placed.select(*keys, F.when(F.size("found") > 0, joined).otherwise("").alias("fingerprint"))
+    words = F.explode_outer(F.split(F.lower(text), WORD_BREAK)).alias("__word")
+    terms = texts.select(*keys, words).select(*keys, F.when(F.col("__word") != "", F.xxhash64("__word")).alias("__term"))
+    counted = terms.groupBy(*keys, "__term").agg(F.ln(F.count("*")).alias("__weight"))
+    least = [F.min(F.when(F.col("__term").isNotNull(), _sample(i))).alias(f"__{i}") for i in range(SAMPLES)]
+    placed = counted.groupBy(*keys).agg(*least)
+    digits = [F.lpad(F.lower(F.hex(F.col(f"__{i}").bitwiseAND(F.lit((1 << 4 * DIGITS) - 1)))), DIGITS, "0") for i in range(SAMPLES)]
+    return placed.select(*keys, F.when(F.col("__0").isNotNull(), F.concat(*digits)).otherwise("").alias("fingerprint"))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """Share of the places filled in either fingerprint in which both agree, an
-    estimate of the generalised Jaccard similarity; 1 for two documents without
-    words, 0 if only one has none."""
+    """Share of the places in which both fingerprints agree, an estimate of the
+    generalised Jaccard similarity; 1 for two documents without words, 0 if only one
+    has none."""
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
     part = lambda x, i: F.substring(x.cast("binary"), i * DIGITS + 1, DIGITS)  # bytes are found without counting characters
-    empty = F.lit(EMPTY).cast("binary")
-    places = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
-    agreed = F.size(F.filter(places, lambda i: (part(a, i) == part(b, i)) & (part(a, i) != empty)))
-    filled = F.size(F.filter(places, lambda i: (part(a, i) != empty) | (part(b, i) != empty)))
-    return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(agreed / filled)
+    agreed = F.size(F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: part(a, i) == part(b, i)))
+    return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(agreed / SAMPLES)

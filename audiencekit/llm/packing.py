@@ -25,6 +25,9 @@ from audiencekit.llm.words import slices
 
 CAPACITY = 2048
 GROUP_PIECES = 16_384
+#: Bins that an exchange is looked for in at once, and exchanges tried in a group.
+TARGETS = 64
+MAX_STEPS = 4000
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -52,54 +55,73 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def drain(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Empty the least filled bins by moves and exchanges with the other bins
-    that are not full, for as long as a bin can be emptied."""
-    fill = [int(sum(lengths[p] for p in b)) for b in bins]
-    order = sorted((i for i in range(len(bins)) if fill[i] < capacity), key=lambda i: fill[i])
-    while len(order) > 1:
-        room = sum(capacity - fill[i] for i in order[1:])
-        if fill[order[0]] > room:  # the others can't take it, however they are arranged
-            break
-        saved = {i: list(bins[i]) for i in order}
-        if not _empty_first(order, bins, fill, lengths, capacity):
-            for i, pieces in saved.items():
-                bins[i], fill[i] = pieces, int(sum(lengths[p] for p in pieces))
-            break
-        order = sorted((i for i in order[1:] if fill[i] < capacity), key=lambda i: fill[i])
-    return [b for b in bins if b]
+class Offers:
+    """What a bin can give in an exchange: nothing, one piece or two, a set of pieces for each different sum."""
+
+    def __init__(self, pieces: list[int], lengths: np.ndarray) -> None:
+        sizes = lengths[pieces]
+        one, at = np.unique(sizes, return_index=True)
+        first, second = np.triu_indices(len(pieces), 1)
+        two, pair = np.unique(sizes[first] + sizes[second], return_index=True)
+        self.sums = np.concatenate([[0], one, two]).astype(np.int64)
+        self.counts = np.repeat([0, 1, 2], [1, len(one), len(two)])
+        self.places = [(), *((i,) for i in at.tolist()), *zip(first[pair].tolist(), second[pair].tolist())]
+
 
+def exchange(bins: list[list[int]], lengths: np.ndarray, capacity: int, max_steps: int = MAX_STEPS) -> list[list[int]]:
+    """Empty bins by local search: move a piece, or exchange one for one, two for one or one for two,
+    between bins that are not full.
 
-def _empty_first(order: list[int], bins: list[list[int]], fill: list[int], lengths: np.ndarray, capacity: int) -> bool:
-    donor, others = order[0], order[1:]
-    while bins[donor]:
-        gain, step = 0, None
-        for target in others:
-            room = capacity - fill[target]
-            if not room:
-                continue
-            theirs = sorted((int(lengths[p]), p) for p in bins[target])
-            sizes = [(s, (p,)) for s, p in theirs] + [
-                (theirs[i][0] + theirs[i + 1][0], (theirs[i][1], theirs[i + 1][1])) for i in range(len(theirs) - 1)
-            ]
-            for piece in bins[donor]:
-                size = int(lengths[piece])
-                for back, given in [(0, ()), *sizes]:
-                    if gain < size - back <= room:
-                        gain, step = size - back, (target, (piece,), given)
-            ours = sorted(bins[donor], key=lambda p: lengths[p])
-            for one, two in zip(ours, ours[1:]):
-                size = int(lengths[one] + lengths[two])
-                for back, piece in theirs:
-                    if gain < size - back <= room:
-                        gain, step = size - back, (target, (one, two), (piece,))
-        if step is None:
-            return False
-        target, given, back = step
-        bins[donor] = [p for p in bins[donor] if p not in given] + list(back)
-        bins[target] = [p for p in bins[target] if p not in back] + list(given)
-        fill[donor], fill[target] = fill[donor] - gain, fill[target] + gain
-    return True
+    A step takes length from a bin to one at least as full, so the sum of squared fills grows and room gathers in ever
+    emptier bins, until some are empty. The emptiest bin gives first; its best step is taken among the fullest
+    ``TARGETS`` bins that offer any, and every other bin is tried before it is passed over. The search ends with the fewest bins that
+    the lengths allow, when no step is left, or after ``max_steps``; it never needs more bins than it was given.
+    """
+    bins = [list(b) for b in bins]
+    fill = np.array([lengths[b].sum() for b in bins], np.int64)
+    left, fewest, steps, moved = len(bins), -(-int(lengths.sum()) // capacity), 0, True
+    offers: dict[int, Offers] = {}
+
+    def offered(i: int) -> Offers:
+        if i not in offers:
+            offers[i] = Offers(bins[i], lengths)
+        return offers[i]
+
+    def best_step(giver: int, takers: np.ndarray) -> tuple | None:
+        theirs = [offered(t) for t in takers]
+        owner = np.repeat(np.arange(len(takers)), [len(o.sums) for o in theirs])
+        start = np.cumsum([0, *(len(o.sums) for o in theirs)])
+        own, back = offered(giver), np.concatenate([o.sums for o in theirs])
+        gain = own.sums[:, None] - back
+        full = fill[takers][owner]
+        fits = (gain > 0) & (gain <= capacity - full) & (own.counts[:, None] + np.concatenate([o.counts for o in theirs]) <= 3)
+        worth = np.where(fits, gain * (full - fill[giver] + gain), 0)
+        give, take = divmod(int(worth.argmax()), len(back))
+        if not worth[give, take]:
+            return None
+        at = owner[take]
+        return int(takers[at]), own.places[give], theirs[at].places[take - start[at]], int(gain[give, take])
+
+    while moved and left > fewest:
+        moved = False
+        open_bins = np.flatnonzero((fill > 0) & (fill < capacity))
+        for giver in open_bins[np.argsort(fill[open_bins], kind="stable")]:
+            while 0 < fill[giver] < capacity and left > fewest and steps < max_steps:
+                others = open_bins[(fill[open_bins] < capacity) & (fill[open_bins] >= fill[giver]) & (open_bins != giver)]
+                others = others[np.argsort(-fill[others], kind="stable")]
+                groups = (others[i : i + TARGETS] for i in range(0, len(others), TARGETS))
+                step = next(filter(None, (best_step(giver, group) for group in groups)), None)
+                if step is None:
+                    break
+                taker, given, taken, gain = step
+                ours, theirs = bins[giver], bins[taker]
+                bins[giver] = [p for i, p in enumerate(ours) if i not in given] + [theirs[i] for i in taken]
+                bins[taker] = [p for i, p in enumerate(theirs) if i not in taken] + [ours[i] for i in given]
+                fill[giver] -= gain
+                fill[taker] += gain
+                del offers[giver], offers[taker]
+                steps, moved, left = steps + 1, True, left - (not bins[giver])
+    return [b for b in bins if b]
 
 
 def pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
@@ -149,7 +171,7 @@ def packed(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, capac
         lengths = table.column("length").to_numpy()
         sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
         group = table.column("group")[0].as_py()
-        for number, bin_ in enumerate(drain(best_fit(lengths, capacity), lengths, capacity)):
+        for number, bin_ in enumerate(exchange(best_fit(lengths, capacity), lengths, capacity)):
             sequence[bin_] = number * groups + group
             offset[bin_] = np.cumsum(lengths[bin_]) - lengths[bin_]
         return table.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))

@@ -169,10 +169,17 @@ def test_packing_places_every_token_once_and_fills_sequences(spark):
     assert (ordered.start == ordered.piece * 512).all() and set(rows.doc_id) == set(range(1, 65))
 
 
-def test_drain_empties_a_bin_by_exchange():
-    lengths = np.array([6, 3, 5, 4, 1, 1])
-    bins = packing.drain([[0, 1], [2, 3], [4], [5]], lengths, 10)
-    assert sorted(sum(bins, [])) == list(range(6)) and len(bins) == 2
+def test_exchanges_need_fewer_bins_than_best_fit():
+    rng = np.random.default_rng(6)
+    saved = []
+    for low, high, n in [(300, 1100, 300), (500, 900, 300), (1, 2048, 300), (2000, 2048, 20), (5, 6, 1)]:
+        lengths = rng.integers(low, high, n)
+        first = packing.best_fit(lengths, 2048)
+        found = packing.exchange(first, lengths, 2048)
+        assert sorted(sum(found, [])) == list(range(n)) and all(lengths[b].sum() <= 2048 for b in found)
+        saved.append(len(first) - len(found))
+    assert saved[0] > 0 and saved[1] > 3 and min(saved) >= 0
+    assert len(packing.exchange([[0, 1], [2, 3], [4], [5]], np.array([6, 3, 5, 4, 1, 1]), 10)) == 2
 
 
 def test_token_records_round_trip_in_id_order(spark, scratch):
@@ -210,16 +217,30 @@ def test_mixing_meets_target_weights(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
-def test_fingerprint_likeness_estimates_weighted_jaccard(spark):
+def test_fingerprint_likeness_is_weighted_jaccard_without_bias(spark):
     rng = random.Random(4)
-    a = words(rng, 800)
-    texts = [" ".join(a), " ".join(a[:400] + words(rng, 400)), " ".join(a), None, " "]
+    texts, true = [], []
+    for i in range(1500):
+        common = [f"{i}_{rng.randrange(9)}" for _ in range(rng.randrange(1, 30))]
+        a, b = (common + [f"{i}_{rng.randrange(20)}" for _ in range(rng.randrange(12))] for _ in range(2))
+        if i % 3 == 0:
+            a, b = [f"x{i}", *[f"y{i}"] * 4], [f"y{i}"] * 4
+        texts += [" ".join(a), " ".join(b)]
+        x, y = Counter(a), Counter(b)
+        true.append(sum((x & y).values()) / sum((x | y).values()))
+    docs = documents(spark, texts, first=0).withColumnsRenamed({"doc_id": "term", "id": "word"})
+    found = fingerprints.fingerprints(docs, ["term", "word"])
+    sides = [found.where(F.col("term") % 2 == k).select(F.floor(F.col("term") / 2).alias("pair"), F.col("fingerprint").alias(n)) for k, n in ((0, "a"), (1, "b"))]
+    near = {r.pair: r.near for r in sides[0].join(sides[1], "pair").select("pair", fingerprints.likeness("a", "b").alias("near")).collect()}
+    error = np.array([near[i] for i in range(len(true))]) - true
+    assert abs(error.mean()) < 0.01 and abs(error[::3].mean()) < 0.015
+    assert error.std() < 1.1 * np.sqrt(0.25 / fingerprints.SAMPLES)
+
+
+def test_equal_and_empty_texts_have_equal_fingerprints(spark):
+    texts = ["a B  b", "b a\tB", None, " ", "a b"]
     found = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(documents(spark, texts), ["doc_id"]).collect()}
-    assert found[1] == found[3] and found[4] == found[5] == ""
-    x, y = (Counter(texts[i].split()) for i in (0, 1))
-    pair = spark.createDataFrame([(found[1], found[2])], "a string, b string")
-    near = pair.select(fingerprints.likeness("a", "b")).first()[0]
-    assert near == pytest.approx(sum((x & y).values()) / sum((x | y).values()), abs=0.15)
+    assert found[1] == found[2] != found[5] and found[3] == found[4] == ""
 
 
 def test_encoder_equals_the_tokenizer_on_every_kind_of_word():
