@@ -1,5 +1,7 @@
 """Page text, URL verdicts and chat formatting on small invented rows."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from audiencekit.llm import chat_format, html_text, url_filter
@@ -72,3 +74,24 @@ def test_chats_read_back_and_each_answer_is_learned_once(spark):
         assert [x for r in parsed if r.conv_id == conv for x in r.learned] == [t[3] for t in mine if t[2] == "assistant"]
     later = [r for r in parsed if r.conv_id == 1 and r.window > 1]
     assert later and all("be kind" in r.content and r.repeated >= 1 for r in later)
+
+
+def test_classes_of_the_template_decide_what_is_text(spark):
+    # a page layout made up for the test: no name or element tells the text from the rest
+    page = """<body><div class="a"><p>Weather and roads</p><p>{n} readers today</p><div class="b"><p>Story {n}</p><p>All rights kept</p></div></div></body>"""
+    pages = [(i, f"http://plain.example.org/{i}", page.format(n=i)) for i in range(12)]
+    found = html_text.extracted(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"{i} readers today\nStory {i}" for i in range(12)}
+
+
+def test_headline_and_results_of_an_article_stay():
+    page = """<body><header>Site</header><article><header><h1>Head</h1></header><p title=it's>One</p>
+    <div class="search-results"><p>Two</p></div><div class="ad">Buy</div></article></body>"""  # made up for the test
+    assert html_text.main_text(page, set(), set()) == "Head\nOne\nTwo"
+
+
+def test_time_grows_with_the_length_of_a_malformed_page():
+    for unit in ("<div ", "<div>", '<a b="', "<a b='c>", "</p", "<!", "<p>x</div>", "<ul><li>x</ol>", "&lt", "= \t"):
+        start = time.perf_counter()
+        html_text.main_text("text" + unit * (1_000_000 // len(unit)), set(), set())
+        assert time.perf_counter() - start < 5, unit  # a second or so; minutes if any of it were scanned again and again
