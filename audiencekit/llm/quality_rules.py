@@ -139,6 +139,8 @@ def calibrate(
 ) -> dict[str, dict[str, int]]:
     """Cutoffs by share and stratum from ``labelled`` documents with their counts.
 
+    A document goes if any of its shares reaches the cutoff, so each share may reject only its part of
+    ``max_false_rejection``; then all together keep within it. With chance ``1 - level`` that holds for every stratum.
     Every labelled row counts; rows with a NULL label do not. Only a histogram
     (strata x shares x 101 steps) reaches the driver.
     """
@@ -151,7 +153,7 @@ def calibrate(
         (good if quality else bad)[step] += count
     cutoffs: dict[str, dict[str, int]] = {}
     for (share, name), (good, bad) in tables.items():
-        cutoff = choose_cutoff(good, bad, max_false_rejection, level / len(tables))
+        cutoff = choose_cutoff(good, bad, max_false_rejection / len(SHARES), level / len(tables))
         if cutoff is not None:
             cutoffs.setdefault(share, {})[name] = cutoff
     return cutoffs

@@ -256,3 +256,25 @@ def test_encoder_equals_the_tokenizer_on_every_kind_of_word():
         ids, starts = words.encode(pa.array(texts))
         found = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])]
         assert found == [words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_all_quality_shares_together_reject_few_good_documents(spark):
+    rng = np.random.default_rng(9)
+    shares = quality_rules.SHARES
+    columns = sorted({c for pair in shares.values() for c in pair})
+    whole = {pair[1] for pair in shares.values()}
+
+    def rows(n, first):
+        found = []
+        for i in range(n):
+            row = {c: 1000.0 if c in whole else float(rng.integers(0, 300)) for c in columns}
+            for part, _ in shares.values():  # a twentieth of each share is high, on its own, in good and bad alike
+                if part not in whole and rng.random() < (0.05 if first else 0.6):
+                    row[part] = float(rng.integers(300, 1000))
+            found.append(("en", int(first), *(row[c] for c in columns)))
+        return found
+
+    schema = "lang string, quality int, " + ", ".join(f"{c} double" for c in columns)
+    cutoffs = quality_rules.calibrate(spark.createDataFrame(rows(12_000, True) + rows(3000, False), schema))
+    good = spark.createDataFrame(rows(20_000, True), schema)
+    assert cutoffs and good.where(quality_rules.rejected(cutoffs)).count() <= 0.02 * 20_000
