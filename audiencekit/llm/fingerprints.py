@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 64
+SAMPLES = 32
 DIGITS = 4
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
