@@ -1,15 +1,15 @@
 """Key resolution: distinct pairs, conflicting keys, first value per key,
 latest version per key and key audits.
 
-All of these are aggregations, so Spark combines rows map-side before the
-shuffle and a key holding a third of the table costs no more than others.
+Spark reduces the rows of each task before the shuffle in all of these, so a key
+holding a third of the table costs no more than others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,13 +48,9 @@ def first_value_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the greatest ``version`` for each key, all columns kept.
 
-    Rows equal in key and version must be identical, so the pick is unique
-    and each column can be picked on its own with ``max_by``; when all picked
-    columns are fixed-width numbers the aggregation runs hash-based, with
-    partial aggregation before the shuffle either way.
+    Rows equal in key and version must be identical, so the pick is unique. Spark
+    keeps only the first row of each key in a task before it shuffles, so a key
+    with many versions costs no more than others.
     """
-    cols = df.columns
-    rest = [c for c in cols if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        *[(F.max(c) if c == version else F.max_by(F.col(c), F.col(version))).alias(c) for c in rest])
-    return picked.select(*cols)
+    newest = Window.partitionBy(*keys).orderBy(F.desc(version))
+    return df.withColumn("__place", F.row_number().over(newest)).where("__place = 1").drop("__place")

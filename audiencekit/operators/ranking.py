@@ -19,12 +19,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekit.session import shared_root
 
+#: A group of more rows than this is numbered by several tasks ..
+LARGE_GROUP = 1_000_000
+#: .. but only the biggest groups, so that their keys stay few enough to broadcast.
+MOST_LARGE_GROUPS = 10_000
+
 
 def sort_key(col: Column | str, descending: bool = False, nulls_largest: bool = True) -> Column:
     """Sort expression where NULL counts as larger than every value by default:
@@ -304,21 +311,36 @@ def number_by_group(df: DataFrame, keys: Sequence[str], descending: bool = False
     )
 
 
-def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "row_num") -> DataFrame:
+def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "row_num",
+                      large: int = LARGE_GROUP) -> DataFrame:
     """``ROW_NUMBER() OVER (PARTITION BY keys ORDER BY order)``, safe for a key
     that holds a large share of the table.
 
-    A window would sort each key's rows in one task. Here the whole table is
-    numbered in (keys, order) with the distributed sort, which splits a large
-    key over many tasks; each key's first number comes from a partial
-    aggregation and is subtracted.
+    A window sorts each key's rows in one task, which suits all but huge keys. So
+    the rows of each key are counted first, and the biggest keys of more than
+    ``large`` rows, at most ``MOST_LARGE_GROUPS`` of them, are numbered apart: by
+    the distributed sort, which splits a key over many tasks, less the key's first
+    number. Any other key then holds less than a ``MOST_LARGE_GROUPS``-th of the
+    table or at most ``large`` rows. Without huge keys nothing is written.
     """
-    numbered = global_row_number(df, [*[F.col(k).asc_nulls_last() for k in keys], *order], out="__rn")
-    firsts = numbered.groupBy(*keys).agg(F.min("__rn").alias("__first"))
-    renamed = firsts.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__first")
-    cond = None
-    for i, k in enumerate(keys):
-        c = numbered[k].eqNullSafe(renamed[f"__k{i}"])
-        cond = c if cond is None else cond & c
-    return numbered.join(renamed, cond).select(
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > large)
+    found = sizes.orderBy(F.desc("__n")).limit(MOST_LARGE_GROUPS).drop("__n").collect()
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long").alias(out)
+    if not found:
+        return df.select("*", place)
+    huge = F.broadcast(df.sparkSession.createDataFrame(found, df.select(*keys).schema).toDF(*_key_names(keys)))
+    numbered = global_row_number(
+        df.join(huge, _same_keys(df, huge, keys), "left_semi"), [*[F.col(k).asc_nulls_last() for k in keys], *order], out="__rn")
+    firsts = F.broadcast(numbered.groupBy(*keys).agg(F.min("__rn").alias("__first")).toDF(*_key_names(keys), "__first"))
+    split = numbered.join(firsts, _same_keys(numbered, firsts, keys)).select(
         *[numbered[c] for c in df.columns], (F.col("__rn") - F.col("__first") + 1).alias(out))
+    return df.join(huge, _same_keys(df, huge, keys), "left_anti").select("*", place).union(split)
+
+
+def _key_names(keys: Sequence[str]) -> list[str]:
+    return [f"__k{i}" for i in range(len(keys))]
+
+
+def _same_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on ``keys`` and their copies named by :func:`_key_names`; NULL equals NULL."""
+    return reduce(and_, (df[k].eqNullSafe(other[n]) for k, n in zip(keys, _key_names(keys))))

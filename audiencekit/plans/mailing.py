@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencekit.functions.scoring import NATIONAL_MODEL
@@ -12,7 +12,8 @@ from audiencekit.operators.components import connected_groups, linked_by
 from audiencekit.operators.dedup import latest_per_key
 from audiencekit.operators.ranking import row_number_within
 from audiencekit.plans.audience import NATIONAL_SCORES_SQL, select_audience
-from audiencekit.sources.tables import read_table
+from audiencekit.session import new_store
+from audiencekit.sources.tables import read_table, replace_table
 
 MAIL_COLUMNS = ("given_name1", "surname", "contracted_address", "post_office_name", "state", "zip", "zip4", "carrier_route")
 
@@ -44,11 +45,16 @@ def same_people(prospects: DataFrame) -> DataFrame:
     return found.join(sizes, "person_group").select("individual_key", "person_group", "group_size")
 
 
-def mail_list(prospects: DataFrame, distances: DataFrame) -> DataFrame:
-    """One addressed piece for each eligible household, to its best-scored person at the nearest center."""
+def mailable_pairs(prospects: DataFrame, distances: DataFrame) -> DataFrame:
+    """Eligible pairs of the people whose latest record has an address, with their ``national_score``."""
     people = latest_per_key(prospects, ["individual_key"], "updated_at")
     people = people.where(F.regexp_replace("contracted_address", r"(?U)\s+", "") != "")
-    pairs = select_audience(people, distances).withColumn("national_score", NATIONAL_MODEL.score())
+    return select_audience(people, distances).withColumn("national_score", NATIONAL_MODEL.score())
+
+
+def mail_list(prospects: DataFrame, distances: DataFrame) -> DataFrame:
+    """One addressed piece for each eligible household, to its best-scored person at the nearest center."""
+    pairs = mailable_pairs(prospects, distances)
     keep = ["individual_key", *MAIL_COLUMNS, "center", "distance", "national_score"]
     near = pairs.groupBy("individual_key").agg(
         F.min_by(F.struct("hh_key", "person_seq_no1", *keep), F.struct("distance", "center")).alias("p")).select("p.*")
@@ -71,6 +77,38 @@ def with_control_group(mailing: DataFrame, share: str = "0.1", seed: int = 100)
     return drawn.join(held, "center").select(*(drawn[c] for c in mailing.columns), group)
 
 
+def allocated(pairs: DataFrame, capacity: int | None = None) -> DataFrame:
+    """Of ``pairs(hh_key, individual_key, center, distance, national_score)``, those to mail when no center
+    can serve more than ``capacity`` households (None: an even share, rounded up).
+
+    Pairs are taken best score first, then by distance, person and center; one is skipped if its household has a
+    piece or its center is full. Instead of going through them one by one, every household asks for its best pair at
+    once. A center asked by too many sets a limit at the first one beyond its capacity, and those refused ask
+    for their next best pair, until no center has too many. Households and centers judge by the same order, so this
+    ends in the same choice. Only the limits, a row for each center, pass from turn to turn.
+    """
+    store = new_store(pairs.sparkSession, "allocation")
+    # rounded, so that scores which differ in the last bit tie; no score is worse than any
+    order = F.struct(-F.coalesce(F.round("national_score", 9), F.lit(-1.0)), "distance", "individual_key", "center")
+    columns = ["hh_key", "individual_key", "center", "distance", "national_score"]
+    pairs = replace_table(pairs.select(*columns).distinct().withColumn("rank", order), f"{store}/pairs")
+    if capacity is None:
+        sizes = pairs.agg(F.count_distinct("hh_key").alias("households"), F.count_distinct("center").alias("centers")).first()
+        capacity = -(-sizes.households // max(sizes.centers, 1))
+    best = Window.partitionBy("hh_key").orderBy("rank")
+    limits = pairs.select("center", F.col("rank").alias("limit")).limit(0)
+    while True:
+        free = pairs.join(limits, "center", "left").where("limit IS NULL OR rank < limit").drop("limit")
+        asked = free.withColumn("choice", F.row_number().over(best)).where("choice = 1").drop("choice")
+        asked = replace_table(asked, f"{store}/asked")
+        beyond = row_number_within(asked, ["center"], [F.asc("rank")], "place").where(F.col("place") == capacity + 1)
+        beyond = replace_table(beyond.select("center", F.col("rank").alias("limit")), f"{store}/beyond")
+        if beyond.isEmpty():
+            return asked.select(*columns)
+        lowered = limits.join(beyond, "center", "left_anti").union(beyond)
+        limits = replace_table(lowered, f"{store}/limits")
+
+
 def repaired_zip(text: str) -> Column:
     """A ZIP without outer white space and ``-NNNN`` suffix, its lost leading zeros restored."""
     bare = F.regexp_replace(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), r"-[0-9]{4}\z", "")
@@ -93,6 +131,12 @@ def campaign_control_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_control_group(found)
 
 
+def allocate_center_mailings(spark: SparkSession, tables_dir: str, capacity: int | None = None) -> DataFrame:
+    """The campaign's households spread over centers of limited capacity, the best-scored first."""
+    prospects, distances = read_table(spark, tables_dir, "prospects"), read_table(spark, tables_dir, "zip_distances")
+    return allocated(mailable_pairs(prospects, distances), capacity)
+
+
 def audience_gained_by_zip_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible pairs of people whose stored ZIP matches no center until it is repaired."""
     prospects, distances = read_table(spark, tables_dir, "prospects"), read_table(spark, tables_dir, "zip_distances")

@@ -8,8 +8,11 @@ it back is how a job freezes a result (IDs, loads) for its later stages.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audiencekit.session import shared_root
 from audiencekit.sources import fs
@@ -66,6 +69,35 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def create_table(spark: SparkSession, name: str, path: str, columns: Mapping[str, str], defaults: Mapping[str, str]) -> None:
+    """Create the empty catalog table ``name`` at the new folder ``path``, replacing any earlier table of that name.
+
+    ``columns`` gives each column's SQL type and ``defaults`` the SQL literal that a column takes when inserted rows
+    lack it; NULL for columns that are not named there.
+    """
+    declared = ", ".join(f"`{c}` {kind} DEFAULT {defaults.get(c, 'NULL')}" for c, kind in columns.items())
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
+    spark.sql(f"CREATE TABLE IDENTIFIER(:t) ({declared}) USING PARQUET LOCATION '{path}'", args={"t": name})
+
+
+def insert_by_name(inputs: Sequence[DataFrame], name: str) -> None:
+    """Append the rows of all ``inputs`` to the catalog table ``name``, or none of them if one fails.
+
+    Columns match by name, ignoring case. A column that an input lacks takes the default declared for the table; a
+    NULL that it holds stays NULL. A column that the table lacks, or a name given twice, is an error.
+    """
+    table = inputs[0].sparkSession.table(name).schema
+    fitted = []
+    for rows in inputs:
+        given = {c.lower(): place for place, c in enumerate(rows.columns)}
+        unknown = given.keys() - {f.name.lower() for f in table}
+        if unknown or len(given) < len(rows.columns):
+            raise ValueError(f"columns {sorted(unknown) or rows.columns} do not fit table {name}")
+        values = (rows[given[f.name.lower()]] if f.name.lower() in given else F.expr(f.metadata.get("CURRENT_DEFAULT", "NULL")) for f in table)
+        fitted.append(rows.select(*(v.cast(f.dataType).alias(f.name) for v, f in zip(values, table))))
+    reduce(DataFrame.union, fitted).write.insertInto(name)
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Name the stored table at ``path`` in the session catalog, replacing any
     earlier table of that name."""

@@ -41,6 +41,28 @@ def test_control_group_is_a_tenth_of_each_center(spark):
     assert sizes == {"a": 100, "b": 2, "d": 3} and groups[0].count() == 1045
 
 
+def best_first(pairs, capacity):
+    """Pairs taken one by one, as long as household and center have room."""
+    taken, room = {}, defaultdict(lambda: capacity)
+    score = lambda p: float("inf") if p.national_score is None else -round(p.national_score, 9)
+    for p in sorted(set(pairs), key=lambda p: (score(p), p.distance, p.individual_key, p.center)):
+        if p.hh_key not in taken and room[p.center]:
+            taken[p.hh_key] = tuple(p)
+            room[p.center] -= 1
+    return set(taken.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_centers_take_the_best_households_they_have_room_for(spark, data_root, scale):
+    tables = [spark.read.parquet(f"{data_root}/{scale}/{t}.parquet") for t in ("prospects", "zip_distances")]
+    pairs = mailing.mailable_pairs(*tables).select("hh_key", "individual_key", "center", "distance", "national_score")
+    rows = pairs.collect()
+    even = -(-len({r.hh_key for r in rows}) // len({r.center for r in rows}))
+    assert {tuple(r) for r in mailing.allocate_center_mailings(spark, f"{data_root}/{scale}").collect()} == best_first(rows, even)
+    assert {tuple(r) for r in mailing.allocated(pairs.union(pairs), 2).collect()} == best_first(rows, 2)
+    assert mailing.allocated(pairs.limit(0)).count() == 0
+
+
 def test_penetration_stands_beside_the_audience(spark):
     loaded = spark.createDataFrame([(1979, 0.5), (1979, None), (1979, 0.1), (-1, 1.0), (100000, 1.0), (None, 1.0), (7, None)], "zip long, pene double")
     people = spark.createDataFrame([("01979", 1, 1), ("01979", 1, 1), ("01979", 2, 1), ("1979", 3, 3), (None, 4, 4), ("90000", 5, 5)],

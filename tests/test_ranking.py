@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from audiencekit.operators.ranking import (exact_percentiles, global_dense_rank, global_ntile, global_rank,
-                                           global_row_number, number_by_group, sort_key, tile_profile)
+                                           global_row_number, number_by_group, row_number_within, sort_key,
+                                           tile_profile)
 
 SCHEMA = "k long, score double, t long"
 
@@ -168,3 +169,13 @@ def test_numbering_across_many_files(spark):
         a, b = lo.get(r.k, (r.id, r.id))
         lo[r.k] = (min(a, r.id), max(b, r.id))
     assert all(lo[k][1] + 1 == lo[k + 1][0] for k in range(12))
+
+
+def test_numbers_within_groups_are_the_same_for_huge_groups(spark):
+    rows = spark.range(900).selectExpr("IF(id % 3 = 0, NULL, IF(id % 3 = 1, -1, id DIV 10)) AS k", "id % 7 AS v", "id")
+    by = [F.asc("v"), F.desc("id")]
+    expected = rows.select("*", F.row_number().over(Window.partitionBy("k").orderBy(*by)).alias("n")).collect()
+    for large in (1000, 300, 299, 3, 0):
+        assert sorted(row_number_within(rows, ["k"], by, "n", large=large).collect(), key=str) == sorted(expected, key=str)
+    plan = row_number_within(rows, ["k"], by)._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" not in plan.lower()  # no stored copy when no group is huge
