@@ -9,6 +9,7 @@ offending sentences.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -148,10 +149,21 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> Toxi
         for value in (1, 0)
     ]
     sample = F.broadcast(picked[0].union(picked[1]))  # at most max_documents IDs
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").toPandas()
-    if not (rows["toxic"] == 1).any():
+    rows = docs.select("doc_id", "text").join(sample, "doc_id")
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        toxic = np.concatenate([b["toxic"].to_numpy() for b in batches]) if batches else np.zeros(0)
+        if (toxic == 1).any():
+            model = fit(pa.concat_arrays([b["text"] for b in batches]), toxic)
+            yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    # one task fits the bounded sample, and only the weights reach the driver
+    whole = rows.select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id")
+    found = whole.mapInArrow(fit_sample, "weights binary, bias double").collect()
+    if not found:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), START_BIAS)
-    return fit(pa.array(rows["text"], pa.string(), from_pandas=True), rows["toxic"].to_numpy())
+    return ToxicityModel(np.frombuffer(found[0].weights, np.float32), found[0].bias)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str = "toxicity") -> DataFrame:
