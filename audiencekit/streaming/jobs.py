@@ -29,7 +29,7 @@ def stream_prospect_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master of the latest version of each person, kept from a record stream."""
     store = new_store(spark, "prospect_master")
     return run_upsert(spark, _source(tables_dir, "prospects"), f"{store}/master", f"{store}/_checkpoint",
-                      ["individual_key"], "updated_at")
+                      ["individual_key"], "updated_at", compact_after=0)
 
 
 def stream_household_score_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
