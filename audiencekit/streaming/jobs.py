@@ -36,4 +36,4 @@ def stream_household_score_upsert(spark: SparkSession, tables_dir: str) -> DataF
     """Latest score per household, kept from a score stream."""
     store = new_store(spark, "household_latest")
     return run_upsert(spark, _source(tables_dir, "household_scores"), f"{store}/master", f"{store}/_checkpoint",
-                      ["hh_key"], "scored_at_ms")
+                      ["hh_key"], "scored_at_ms", compact_after=0)
