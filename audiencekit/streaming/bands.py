@@ -31,7 +31,7 @@ def start_band_counts(prospect_stream: DataFrame, distances: DataFrame, result:
     spark = prospect_stream.sparkSession
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        versions.write_version(spark, result, epoch, lambda prev: batch.coalesce(1))
+        versions.write_version(spark, result, epoch, lambda prev: batch)  # every task commits its share of the state
 
     writer = (band_counts(prospect_stream, distances).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))

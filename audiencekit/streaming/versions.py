@@ -23,28 +23,25 @@ def _name(version: int) -> str:
     return f"{_PREFIX}{version:012d}"
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[int]:
-    out = []
-    for d in fs.list_dirs(spark, path):
-        if d.startswith(_PREFIX) and d[1:].isdigit() and fs.exists(spark, f"{path}/{d}/_SUCCESS"):
-            out.append(int(d[1:]))
-    return sorted(out)
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest complete version (older than ``before``); None if there is none."""
+    found = (int(d[1:]) for d in fs.list_dirs(spark, path) if d.startswith(_PREFIX) and d[1:].isdigit())
+    older = sorted((v for v in found if before is None or v < before), reverse=True)
+    return next((v for v in older if fs.exists(spark, f"{path}/{_name(v)}/_SUCCESS")), None)
 
 
 def read_latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The newest complete version, or None when there is none yet."""
-    versions = complete_versions(spark, path)
-    if not versions:
-        if schema is None:
-            return None
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{path}/{_name(versions[-1])}")
+    newest = newest_version(spark, path)
+    if newest is None:
+        return None if schema is None else spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{path}/{_name(newest)}")
 
 
 def write_version(spark: SparkSession, path: str, version: int,
                   build: Callable[[DataFrame | None], DataFrame]) -> None:
     """Write version ``version`` as ``build(previous)``, where ``previous`` is
     the newest complete version older than it (None for the first)."""
-    older = [v for v in complete_versions(spark, path) if v < version]
-    previous = spark.read.parquet(f"{path}/{_name(older[-1])}") if older else None
+    older = newest_version(spark, path, version)
+    previous = None if older is None else spark.read.parquet(f"{path}/{_name(older)}")
     build(previous).write.mode("overwrite").parquet(f"{path}/{_name(version)}")
