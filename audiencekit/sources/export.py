@@ -8,17 +8,26 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from audiencekit.session import new_store
 from audiencekit.sources import fs
 
 # Largest single export file accepted by the object store the files go to.
 SINGLE_FILE_LIMIT_BYTES = 4_900_000_000
 # Size each parallel part file aims at.
 PART_TARGET_BYTES = 16_000_000
+# First bytes of every gzip part that Spark writes. No UTF-8 text holds them.
+GZIP_START = b"\x1f\x8b\x08\0\0\0\0\0"
+# Share of a single export file that one task reads back, but for the rest of its last part.
+RANGE_BYTES = 64 << 20
+PIECE_BYTES = 1 << 20
+
 
 class ExportTooLargeError(RuntimeError):
     """The single export file would exceed its size limit; nothing was written."""
@@ -108,7 +117,51 @@ def export_csv_single(df: DataFrame, path: str, limit_bytes: int = SINGLE_FILE_L
     return size
 
 
-def read_csv_single(spark, path: str, schema: StructType) -> DataFrame:
-    """Read back a file written by :func:`export_csv_single` (name ending ``.gz``)."""
-    return spark.read.csv(path, schema=schema, header=False, nullValue="null", quote='"', escape='"',
+def next_part(data: pa.NativeFile, start: int, stop: int) -> int | None:
+    """Where the first gzip part that begins from ``start`` up to ``stop`` does so; None if none does."""
+    data.seek(start)
+    block = b""
+    while start < stop and (piece := data.read(PIECE_BYTES)):
+        block += piece
+        if (found := block.find(GZIP_START)) >= 0:
+            return start + found if start + found < stop else None
+        rest = block[1 - len(GZIP_START) :]  # the next part may begin in it
+        start += len(block) - len(rest)
+        block = rest
+    return None
+
+
+def split_parts(spark: SparkSession, path: str, folder: str, range_bytes: int = RANGE_BYTES) -> None:
+    """Copy the gzip parts of the file ``path`` to several files in ``folder``, each task those that begin in its range."""
+    source, target, size = fs.qualify(spark, path), fs.qualify(spark, folder), fs.file_size(spark, path)
+    fs.mkdirs(spark, folder)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (s for batch in batches for s in batch.column(0).to_pylist()):
+            system, name = fs.arrow_path(source)
+            with system.open_input_file(name) as data:
+                first = next_part(data, start, min(start + range_bytes, size)) if start else 0
+                if first is None:
+                    continue
+                left = (next_part(data, start + range_bytes, size) or size) - first
+                data.seek(first)
+                system, name = fs.arrow_path(f"{target}/from-{first:012d}.csv.gz")
+                with system.open_output_stream(name, compression=None) as out:
+                    while left and (piece := data.read(min(left, PIECE_BYTES))):
+                        out.write(piece)
+                        left -= len(piece)
+            yield pa.RecordBatch.from_arrays([pa.array([first])], ["first"])
+
+    ranges = spark.range(0, size, range_bytes, -(-size // range_bytes))
+    ranges.mapInArrow(copy, "first long").write.format("noop").mode("overwrite").save()
+
+
+def read_csv_single(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back a file written by :func:`export_csv_single` (name ending ``.gz``).
+
+    Its gzip parts hold whole records, so many tasks share them by way of copies in a new folder.
+    """
+    parts = new_store(spark, "export_parts")
+    split_parts(spark, path, parts)
+    return spark.read.csv(parts, schema=schema, header=False, nullValue="null", quote='"', escape='"',
                           multiLine=True, lineSep="\n", mode="FAILFAST")

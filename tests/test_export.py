@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.sources import fs
 from audiencekit.sources.export import (ExportTooLargeError, export_csv_parts, export_csv_single, read_csv_parts,
-                                        read_csv_single)
+                                        read_csv_single, split_parts)
 from audiencekit.plans.landing import SCF_SCHEMA, export_scf_parts
 
 SCHEMA = "id long, name string, score double"
@@ -82,3 +82,16 @@ def test_parts_read_back_numbers_of_any_size(spark, scratch):
     df = spark.createDataFrame([(i, i, i, v) for i, v in enumerate(values)], SCF_SCHEMA)
     found = export_scf_parts(spark, df, os.path.join(scratch, "numbers"))
     assert [r.pene for r in found.orderBy("seq").collect()] == values
+
+
+def test_many_tasks_read_back_a_single_export(spark, scratch):
+    df = spark.range(0, 20000, 1, 6).select("id", F.sha2(F.col("id").cast("string"), 256).alias("h"))
+    path = os.path.join(scratch, "many.csv.gz")
+    size = export_csv_single(df, path)
+    for share in (size // 4, 1000):
+        folder = os.path.join(scratch, f"parts{share}")
+        split_parts(spark, path, folder, share)
+        found = sorted(os.listdir(folder))
+        assert len(found) > 2
+        whole = b"".join(open(os.path.join(folder, f), "rb").read() for f in found)
+        assert whole == open(path, "rb").read()
