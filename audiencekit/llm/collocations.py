@@ -28,7 +28,7 @@ MIN_COUNT = 10
 INSIDE_PERCENT = 50
 TOP = 2000
 #: Phrases in one summary's partition, and bits of the filters that are shared with all tasks (16 MB).
-PARTITION_PHRASES = 10_000_000
+PARTITION_PHRASES = 2_500_000
 BITS = 1 << 27
 LINE = 1 << 15
 HOT_SHARE = 1000
