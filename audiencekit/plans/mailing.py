campaign_control_group: make the mailing list once

Symptom: The mailing list was made twice: once to count each center's households, once to draw them.
Evidence: On 0.09 GB of input: 617 MB shuffled, 708 MB read from shuffles, 424 CPU seconds a GB. Two stages each shuffled all 1.5 million prospects.
Fix: with_control_group stores the list, four narrow columns for each household, and counts and draws from the stored rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 689 -> 317 s, shuffle 6.24 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.60 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 285 MB; at 6 GB of input CPU 3973 -> 1076 s, shuffle 57.11 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 4.73 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 669 -> 323 s, shuffle 6.31 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.60 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 285 MB.

@@ -69,8 +69,10 @@ def with_control_group(mailing: DataFrame, share: str = "0.1", seed: int = 100)
     rounded half up, is ``control`` and the others are ``mail``.
 
     Households are drawn in the order of a hash of their key and the ``seed``, so a second run draws
-    the same ones. A center of any size is drawn by many tasks.
+    the same ones. A center of any size is drawn by many tasks. The mailing is stored first, as it is
+    read several times and may be costly to make.
     """
+    mailing = replace_table(mailing, f"{new_store(mailing.sparkSession, 'control_group')}/mailing")
     drawn = row_number_within(mailing, ["center"], [F.xxhash64(F.lit(seed), "hh_key").asc(), F.asc("hh_key")], "__draw")
     held = mailing.groupBy("center").agg(F.round(F.count("*") * F.lit(Decimal(share))).alias("__held"))
     group = F.when(F.col("__draw") <= F.col("__held"), "control").otherwise("mail").alias("campaign_group")

@@ -41,6 +41,11 @@ def test_control_group_is_a_tenth_of_each_center(spark):
     assert sizes == {"a": 100, "b": 2, "d": 3} and groups[0].count() == 1045
 
 
+def test_control_group_reads_a_stored_list(spark, data_root):
+    found = mailing.campaign_control_group(spark, f"{data_root}/sf0.001")
+    assert "prospects.parquet" not in found._jdf.queryExecution().executedPlan().toString()  # the list is not made again
+
+
 def best_first(pairs, capacity):
     """Pairs taken one by one, as long as household and center have room."""
     taken, room = {}, defaultdict(lambda: capacity)
