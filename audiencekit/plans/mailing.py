@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.functions.scoring import NATIONAL_MODEL
 from audiencekit.operators.components import connected_groups, linked_by
-from audiencekit.operators.dedup import latest_per_key
+from audiencekit.operators.dedup import first_per_key, latest_per_key
 from audiencekit.operators.ranking import row_number_within
 from audiencekit.plans.audience import NATIONAL_SCORES_SQL, select_audience
 from audiencekit.session import new_store
@@ -47,21 +47,23 @@ def same_people(prospects: DataFrame) -> DataFrame:
 
 def mailable_pairs(prospects: DataFrame, distances: DataFrame) -> DataFrame:
     """Eligible pairs of the people whose latest record has an address, with their ``national_score``."""
-    people = latest_per_key(prospects, ["individual_key"], "updated_at")
-    people = people.where(F.regexp_replace("contracted_address", r"(?U)\s+", "") != "")
+    # tested first, so that the text is shuffled only for callers that use it
+    prospects = prospects.withColumn("__addressed", F.rlike("contracted_address", F.lit(r"(?U)\S")))
+    people = latest_per_key(prospects, ["individual_key"], "updated_at").where("__addressed")
     return select_audience(people, distances).withColumn("national_score", NATIONAL_MODEL.score())
 
 
 def mail_list(prospects: DataFrame, distances: DataFrame) -> DataFrame:
-    """One addressed piece for each eligible household, to its best-scored person at the nearest center."""
-    pairs = mailable_pairs(prospects, distances)
-    keep = ["individual_key", *MAIL_COLUMNS, "center", "distance", "national_score"]
-    near = pairs.groupBy("individual_key").agg(
-        F.min_by(F.struct("hh_key", "person_seq_no1", *keep), F.struct("distance", "center")).alias("p")).select("p.*")
+    """One addressed piece for each eligible household, to its best-scored person at the nearest center.
+
+    A person's latest record has one ZIP, so the nearest center is picked for each ZIP before people are paired.
+    """
+    nearest = first_per_key(distances.where("distance IS NOT NULL"), ["zip"], ["distance", "center"])
+    people = mailable_pairs(prospects, nearest)
     # rounded, so that scores which differ in the last bit tie; no score is worse than any
-    rank = F.struct(-F.coalesce(F.round("national_score", 9), F.lit(-1.0)), "person_seq_no1", "individual_key")
-    best = near.groupBy("hh_key").agg(F.min_by(F.struct(*keep), rank).alias("p"))
-    return best.select("hh_key", "p.*")
+    score = -F.coalesce(F.round("national_score", 9), F.lit(-1.0))
+    best = first_per_key(people, ["hh_key"], [score, "person_seq_no1", "individual_key"])
+    return best.select("hh_key", "individual_key", *MAIL_COLUMNS, "center", "distance", "national_score")
 
 
 def with_control_group(mailing: DataFrame, share: str = "0.1", seed: int = 100) -> DataFrame:

@@ -46,6 +46,34 @@ def test_control_group_reads_a_stored_list(spark, data_root):
     assert "prospects.parquet" not in found._jdf.queryExecution().executedPlan().toString()  # the list is not made again
 
 
+def test_mail_list_reads_only_the_columns_that_are_used(spark, data_root):
+    found = mailing.household_mail_list(spark, f"{data_root}/sf0.001").select("hh_key", "individual_key", "center", "national_score")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "prospects.parquet" in plan and "surname" not in plan and "post_office_name" not in plan
+
+
+def test_mail_list_keeps_households_with_missing_values(spark, data_root):
+    tables = [spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("prospects", "zip_distances")]
+    people, near = (df.limit(0) for df in tables)
+
+    def rows(like, values, names):  # made up for the test; columns that are not named are NULL
+        given = spark.createDataFrame(values, names)
+        return like.unionByName(given, allowMissingColumns=True).select(like.columns)
+
+    names = "individual_key long, hh_key long, person_seq_no1 long, zip string, contracted_address string, file_code string, invest_insur_investments_all string, updated_at timestamp_ntz"
+    day = [dt.datetime(2020, 1, d) for d in (1, 2)]
+    prospects = rows(people, [
+        (1, 10, 2, "a", "1 Elm", "P", "Y", day[0]), (2, 10, 1, "a", "1 Elm", "P", "Y", day[0]), (2, 10, 1, "a", "1 Elm", "P", "Y", day[0]),
+        (3, 11, 1, "a", "2 Elm", "P", "Y", day[0]), (3, 11, 1, "a", " \u2003\n", "P", "Y", day[1]), (4, 12, 1, "a", None, "P", "Y", day[0]),
+        (5, None, None, "b", "3\nElm", "P", "Y", day[0]), (6, None, 1, "b", "4 Elm", "P", "Y", day[0]), (None, 13, 1, "c", "5 Elm", "P", "Y", None),
+        (7, 14, 1, None, "6 Elm", "P", "Y", day[0]), (8, 15, 1, "d", "7 Elm", "P", "Y", day[0])], names)
+    distances = rows(near, [
+        ("a", "far", 0.9), ("a", "y", 0.2), ("a", "x", 0.2), ("a", "x", 0.2), ("a", "unknown", None), ("b", None, 0.5), ("b", "z", 0.5),
+        ("c", "z", 0.1), ("d", "z", 1.0), (None, "z", 0.1)], "zip string, center string, distance double")
+    found = mailing.mail_list(prospects, distances).select("hh_key", "individual_key", "center", "distance").collect()
+    assert {tuple(r) for r in found} == {(10, 2, "x", 0.2), (None, 5, None, 0.5), (13, None, "z", 0.1)} and len(found) == 3
+
+
 def best_first(pairs, capacity):
     """Pairs taken one by one, as long as household and center have room."""
     taken, room = {}, defaultdict(lambda: capacity)
