@@ -289,20 +289,17 @@ def number_by_group(df: DataFrame, keys: Sequence[str], descending: bool = False
     cols = df.columns
     path = f"{staging or shared_root(spark) + '/audiencekit'}/runs-{uuid.uuid4().hex}"
     df.sortWithinPartitions(*[sort_key(k, descending) for k in keys]).write.parquet(path)
-    name = F.col("_metadata.file_name")
     staged = spark.read.parquet(path).select(
-        "*",
-        F.regexp_extract(name, r"^part-([0-9]+)", 1).cast("long").alias("__part"),
-        F.regexp_extract(name, r"-c([0-9]+)[.]", 1).cast("long").alias("__file"),
-        F.col("_metadata.row_index").alias("__row"),
-    )
-    runs = staged.groupBy(F.col("__part").alias("__p"), F.col("__file").alias("__f"), *keys).agg(
+        "*", F.col("_metadata.file_name").alias("__name"), F.col("_metadata.row_index").alias("__row"))
+    runs = staged.groupBy(F.col("__name").alias("__run_name"), *keys).agg(
         F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    # a file's place is read from its name once for each run, not for each row
+    runs = runs.select("*", F.regexp_extract("__run_name", r"^part-([0-9]+)", 1).cast("long").alias("__p"),
+                       F.regexp_extract("__run_name", r"-c([0-9]+)[.]", 1).cast("long").alias("__f"))
     order = [*[sort_key(k, descending) for k in keys], F.col("__p"), F.col("__f")]
     placed = global_prefix(runs, order, "__n", before_out="__before", index_out="__run", staging=staging)
-    placed = placed.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-                           "__p", "__f", "__first", "__before")
-    cond = (staged["__part"] == placed["__p"]) & (staged["__file"] == placed["__f"])
+    placed = placed.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__run_name", "__first", "__before")
+    cond = staged["__name"] == placed["__run_name"]
     for i, k in enumerate(keys):
         cond = cond & staged[k].eqNullSafe(placed[f"__k{i}"])
     return staged.join(placed, cond).select(

@@ -122,6 +122,16 @@ def test_number_by_group_lays_out_blocks(spark, table):
     assert _collect(numbered.drop("id"), ["k", "score", "t"]) == _collect(table, ["k", "score", "t"])
 
 
+def test_number_by_group_reads_file_places_by_run(spark):
+    rows = spark.range(600).selectExpr("IF(id % 3 = 0, NULL, id % 2) AS k", "id AS payload").repartition(4)
+    numbered = number_by_group(rows, ["k"], out="n")
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "payload" in line and "regexp_extract" in line]
+    places = {k: sorted(r.n for r in numbered.where(F.col("k").eqNullSafe(F.lit(k))).collect()) for k in (0, 1, None)}
+    assert places == {0: [*range(1, 201)], 1: [*range(201, 401)], None: [*range(401, 601)]}
+    assert number_by_group(rows.limit(0), ["k"], out="n").count() == 0
+
+
 def test_hot_key_is_spread_over_tasks(spark):
     # a third of the rows share one key; the numbering must not sort them in one task
     rows = [(0 if i % 3 == 0 else i, i) for i in range(30000)]
